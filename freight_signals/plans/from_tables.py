@@ -15,11 +15,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from freight_signals.config import StrainConfig
-from freight_signals.operators import quality
+from freight_signals.operators import normalize, quality
 from freight_signals.plans import reports
 from freight_signals.plans.warehouse import Warehouse
 from freight_signals.session import work_folder
-from freight_signals.sources import lake
+from freight_signals.sources import export, lake, landed
 
 # Report and build date of the jobs below.
 REPORT_DATE = dt.date(2025, 12, 1)
@@ -268,3 +268,64 @@ def run_quality_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.scan_lake(spark, tables_dir, "port_ops")
+
+
+# sources and normalization
+
+
+def _input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return lake.read_table(spark, tables_dir, name)
+
+
+def read_port_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landed.read_port_payloads(_input(spark, tables_dir, "landed_responses"))
+
+
+def read_weather_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landed.read_weather_payloads(_input(spark, tables_dir, "landed_responses"))
+
+
+def read_trade_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trade records of every landed month for the default reporter."""
+    responses = _input(spark, tables_dir, "landed_responses")
+    first, last = landed.landed_month_range(responses)
+    return landed.trade_records_of(responses, first, last).select(
+        "response_id", "reporter_m49", "flow_code", "position", "record")
+
+
+def read_event_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return export.read_event_export(_input(spark, tables_dir, "export_lines"))
+
+
+def conform_to_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return normalize.conform_to_schema(landed.port_records(_input(spark, tables_dir, "landed_responses")))
+
+
+def normalize_port_ops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return normalize.normalize_port_ops(landed.port_records(_input(spark, tables_dir, "landed_responses")))
+
+
+def normalize_trade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    responses = _input(spark, tables_dir, "landed_responses")
+    first, last = landed.landed_month_range(responses)
+    return normalize.normalize_trade(landed.trade_records_of(responses, first, last))
+
+
+def aggregate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return normalize.aggregate_events(export.read_event_export(_input(spark, tables_dir, "export_lines")))
+
+
+def normalize_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return normalize.normalize_events(aggregate_events(spark, tables_dir))
+
+
+def pivot_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return normalize.pivot_weather(landed.weather_observations(_input(spark, tables_dir, "landed_responses")))
+
+
+def flag_storms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return normalize.flag_storms(lake.read_table(spark, tables_dir, "weather_daily"))
+
+
+def partition_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lake.partition_keys(lake.read_table(spark, tables_dir, "port_ops"))

@@ -40,7 +40,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     path = table_path(spark, root, name)
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def scan_lake(spark: SparkSession, root: str, table: str = "port_ops") -> DataFrame:
@@ -48,3 +48,14 @@ def scan_lake(spark: SparkSession, root: str, table: str = "port_ops") -> DataFr
     if table not in ("port_ops", "trade_records", "event_daily", "weather_daily", "load_manifests"):
         raise ValueError(f"unknown lake table {table!r}")
     return read_table(spark, root, table)
+
+
+def partition_keys(rows: DataFrame) -> DataFrame:
+    """Each row's date with its day and month keys and its day and month partition values."""
+    from pyspark.sql import functions as F
+
+    from freight_signals.functions.keys import date_key, day_partition, month_key, month_partition
+
+    d = F.col("date")
+    return rows.select(d, date_key(d).alias("date_key"), month_key(d).alias("month_key"),
+                       day_partition(d).alias("dt"), month_partition(d).alias("month"))
