@@ -8,33 +8,45 @@ from pyspark.sql import functions as F
 from freight_signals.config import StrainConfig
 from freight_signals.functions.keys import month_key
 from freight_signals.functions.scoring import strain_bucket, strain_index
-from freight_signals.operators.windows import shift_key, window_aggregate
+from freight_signals.operators.windows import RangeWindow, shift_key, window_sums
+
+
+def _disruption_window(fct_disruption: DataFrame, cfg: StrainConfig) -> RangeWindow:
+    daily = fct_disruption.groupBy("date_key").agg(F.sum("disruption_score").alias("score"))
+    return RangeWindow(daily, -cfg.disruption_days, 0, {"disruption_score_14d": "score"})
+
+
+def _weather_window(fct_weather: DataFrame, cfg: StrainConfig) -> RangeWindow:
+    daily = fct_weather.groupBy("date_key").agg(
+        F.sum("weather_anomaly_score").alias("score_sum"),
+        F.count("weather_anomaly_score").cast("double").alias("score_n"))
+    return RangeWindow(daily, -cfg.weather_days, 0, {"_wsum": "score_sum", "_wn": "score_n"})
+
+
+def _weather_mean() -> F.Column:
+    return F.try_divide(F.col("_wsum"), F.col("_wn")).alias("weather_anomaly_7d")
 
 
 def trailing_disruption(fct_port: DataFrame, fct_disruption: DataFrame, cfg: StrainConfig = StrainConfig()) -> DataFrame:
     """Per port day: total disruption score over days ``[k - 14, k]`` (NULL when none)."""
-    daily = fct_disruption.groupBy("date_key").agg(F.sum("disruption_score").alias("score"))
     targets = fct_port.select("date_key").distinct()
-    return window_aggregate(daily, targets, -cfg.disruption_days, 0, cfg.window_mode,
-                            {"disruption_score_14d": "score"})
+    return window_sums(targets, [_disruption_window(fct_disruption, cfg)], cfg.window_mode)
 
 
 def trailing_weather(fct_port: DataFrame, fct_weather: DataFrame, cfg: StrainConfig = StrainConfig()) -> DataFrame:
     """Per port day: mean anomaly score of all station rows dated ``[k - 7, k]`` (NULL when none)."""
-    daily = fct_weather.groupBy("date_key").agg(
-        F.sum("weather_anomaly_score").alias("score_sum"),
-        F.count("weather_anomaly_score").cast("double").alias("score_n"))
     targets = fct_port.select("date_key").distinct()
-    sums = window_aggregate(daily, targets, -cfg.weather_days, 0, cfg.window_mode,
-                            {"_sum": "score_sum", "_n": "score_n"})
-    return sums.select("date_key", F.try_divide(F.col("_sum"), F.col("_n")).alias("weather_anomaly_7d"))
+    sums = window_sums(targets, [_weather_window(fct_weather, cfg)], cfg.window_mode)
+    return sums.select("date_key", _weather_mean())
 
 
 def day_signals(fct_port: DataFrame, fct_disruption: DataFrame, fct_weather: DataFrame,
                 cfg: StrainConfig = StrainConfig()) -> DataFrame:
-    """Both shared signals for every port day, one row per day."""
-    return trailing_disruption(fct_port, fct_disruption, cfg).join(
-        trailing_weather(fct_port, fct_weather, cfg), "date_key", "left")
+    """Both shared signals for every port day, one row per day, from one exchange."""
+    targets = fct_port.select("date_key").distinct()
+    sums = window_sums(targets, [_disruption_window(fct_disruption, cfg), _weather_window(fct_weather, cfg)],
+                       cfg.window_mode)
+    return sums.select("date_key", "disruption_score_14d", _weather_mean())
 
 
 def mart_port_strain_daily(fct_port: DataFrame, fct_disruption: DataFrame, fct_weather: DataFrame,
@@ -125,9 +137,9 @@ def mart_event_impact_windows(fct_disruption: DataFrame, mart_strain: DataFrame,
     daily = mart_strain.groupBy("date_key").agg(F.avg("strain_index").alias("s")).withColumn(
         "one", F.lit(1.0))
     event_days = fct_disruption.select("date_key").distinct()
-    before = window_aggregate(daily, event_days, -n, -1, cfg.window_mode, {"_bs": "s", "_bn": "one"})
-    after = window_aggregate(daily, event_days, 0, n, cfg.window_mode, {"_ws": "s", "_wn": "one"})
-    windows = before.join(after, "date_key").select(
+    windows = window_sums(event_days, [RangeWindow(daily, -n, -1, {"_bs": "s", "_bn": "one"}),
+                                       RangeWindow(daily, 0, n, {"_ws": "s", "_wn": "one"})], cfg.window_mode)
+    windows = windows.select(
         "date_key",
         F.try_divide(F.col("_bs"), F.col("_bn")).alias("baseline_strain"),
         F.try_divide(F.col("_ws"), F.col("_wn")).alias("window_strain"))

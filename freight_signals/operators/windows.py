@@ -6,6 +6,7 @@ it around, signal day d contributes to the targets ``d - hi .. d - lo``.  Each
 signal row is exploded into those (at most ``hi - lo + 1``) targets and the
 contributions are summed per target: an explode and a grouped aggregate with
 a bounded fan-out instead of a nested-loop join or an unpartitioned window.
+Several windows over the same targets share one exchange and one aggregate.
 
 In "key" mode offsets apply to the integer YYYYMMDD key, so a window never
 reaches a day of another month (keys jump by 70 or more at a month start);
@@ -14,6 +15,10 @@ in "calendar" mode they apply to real dates.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,19 +34,37 @@ def shift_key(key: Column, days: Column, mode: str) -> Column:
     raise ValueError(f"unknown window mode {mode!r}")
 
 
-def window_aggregate(signal: DataFrame, targets: DataFrame, lo: int, hi: int, mode: str,
-                     sums: dict[str, str]) -> DataFrame:
-    """For each target ``date_key`` k, sum signal columns over days in ``[k + lo, k + hi]``.
+@dataclass(frozen=True)
+class RangeWindow:
+    """Sum signal columns over days ``[k + lo, k + hi]`` into output columns.
 
-    signal: one or more rows per ``date_key`` holding the columns named as
-        values of ``sums``.
-    targets: the distinct ``date_key`` values that need an answer.
-    sums: output column -> signal column.  An output is NULL when no signal
-        row lies in the window (or all its values are NULL).
+    signal: rows keyed by ``date_key`` (usually one per day).
+    sums: output column -> signal column.
     """
-    offsets = F.sequence(F.lit(-hi), F.lit(-lo))
-    columns = list(dict.fromkeys(sums.values()))
-    exploded = signal.select("date_key", F.explode(offsets).alias("_offset"), *columns).select(
-        shift_key(F.col("date_key"), F.col("_offset"), mode).alias("_target"), *columns)
-    contributions = exploded.groupBy("_target").agg(*[F.sum(src).alias(out) for out, src in sums.items()])
-    return targets.join(contributions.withColumnRenamed("_target", "date_key"), "date_key", "left")
+
+    signal: DataFrame
+    lo: int
+    hi: int
+    sums: dict
+
+
+def window_sums(targets: DataFrame, windows: Sequence[RangeWindow], mode: str) -> DataFrame:
+    """For each target ``date_key``, every window's sums (NULL when no signal row lies in it)."""
+    outputs = [out for w in windows for out in w.sums]
+    parts = []
+    for w in windows:
+        sources = list(dict.fromkeys(w.sums.values()))
+        exploded = w.signal.select("date_key", F.explode(F.sequence(F.lit(-w.hi), F.lit(-w.lo))).alias("_offset"),
+                                   *[F.col(s).cast("double").alias(s) for s in sources])
+        parts.append(exploded.select(
+            shift_key(F.col("date_key"), F.col("_offset"), mode).alias("date_key"),
+            *[(F.col(w.sums[o]) if o in w.sums else F.lit(None).cast("double")).alias(o) for o in outputs]))
+    contributions = reduce(DataFrame.unionByName, parts).groupBy("date_key").agg(
+        *[F.sum(o).alias(o) for o in outputs])
+    return targets.join(contributions, "date_key", "left")
+
+
+def window_aggregate(signal: DataFrame, targets: DataFrame, lo: int, hi: int, mode: str,
+                     sums: dict[str, str]) -> DataFrame:
+    """One window: for each target ``date_key`` k, sums over signal days in ``[k + lo, k + hi]``."""
+    return window_sums(targets, [RangeWindow(signal, lo, hi, sums)], mode)
