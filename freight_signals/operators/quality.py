@@ -229,8 +229,9 @@ def check_freshness_sla(wh, as_of: dt.datetime) -> DataFrame:
         if key == "date_key":
             end = F.date_add(key_to_date(F.col("latest_partition")), 1)
         else:
-            lp = F.col("latest_partition")
-            end = F.add_months(F.make_date((lp / 100).cast("int"), (lp % 100).cast("int"), F.lit(1)), 1)
+            # A month key that is not a real month (such as 202513) has no end, so its age is NULL.
+            first_day = key_to_date(F.col("latest_partition") * 100 + 1)
+            end = F.add_months(first_day, 1)
         end_ts = end.cast("timestamp_ntz")
         age = F.timestamp_diff("MICROSECOND", end_ts, F.lit(as_of).cast("timestamp_ntz")) / 3.6e9
         parts.append(latest.select(
