@@ -26,6 +26,10 @@ def number_members(members: DataFrame, order: Sequence[Column], key_name: str) -
     ordered = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     )
+    if members.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        # Without exchange reuse each branch would sample its own range bounds;
+        # a reliable checkpoint fixes one partitioning for both.
+        ordered = ordered.checkpoint(eager=True)
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",
