@@ -21,6 +21,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of the ``column=value`` folders directly under ``path``, from the file system listing.
+
+    Only folder names are listed (one entry per partition), so no data file
+    is opened however large the table is.  Folders whose names start with
+    ``_`` or ``.`` (commit and staging folders) are skipped.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    prefix = column + "="
+    unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+    values = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            values.append(unescape(name[len(prefix):]))
+    return values
+
+
 def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Location of a table under ``root``: the single file if present, else the folder."""
     base = root.rstrip("/")

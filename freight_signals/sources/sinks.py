@@ -3,7 +3,7 @@
 Partitions are folders ``<table>/dt=YYYY-MM-DD/`` (``month=YYYY-MM`` for
 trade) holding Snappy Parquet files that keep every lake column.  Writing is
 write-once per partition by default: partitions already present are left
-alone, found by an anti join against the partition values already in the
+alone, found by an anti join against the partition folders listed in the
 lake.  With ``overwrite`` only the partitions the batch holds are replaced
 (dynamic partition overwrite).  The rows to write are checkpointed into the
 shared checkpoint folder first, so the rows returned are exactly the rows
@@ -17,11 +17,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from freight_signals.schemas import LOAD_MANIFESTS
 from freight_signals.session import checkpoint_root
-from freight_signals.sources.lake import path_exists
+from freight_signals.sources.lake import partition_values
+
+
+# Most partition values the write-once check broadcasts.
+BROADCAST_PARTITION_LIMIT = 200_000
 
 
 @dataclass
@@ -33,14 +36,6 @@ class WriteResult:
     latest_partition: str | None
 
 
-def existing_partitions(spark: SparkSession, path: str, column: str) -> DataFrame:
-    """Distinct partition values already present under ``path`` (empty when the folder does not exist)."""
-    schema = T.StructType([T.StructField(column, T.StringType())])
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(column).distinct()
-
-
 def write_partitions(batch: DataFrame, path: str, partition_value: Column, column: str = "dt",
                      overwrite: bool = False) -> WriteResult:
     """Write ``batch`` partitioned by ``partition_value`` and return what was written.
@@ -54,13 +49,20 @@ def write_partitions(batch: DataFrame, path: str, partition_value: Column, colum
     checkpoint_root(spark)
     staged = batch.withColumn(column, partition_value)
     if not overwrite:
-        staged = staged.join(existing_partitions(spark, path, column), column, "left_anti")
+        values = partition_values(spark, path, column)
+        present = spark.createDataFrame([(v,) for v in values], f"{column} string")
+        # One row per day or month folder: a few thousand for decades of days.
+        # Broadcast it while it stays small; beyond that let the planner choose.
+        if len(values) <= BROADCAST_PARTITION_LIMIT:
+            present = F.broadcast(present)
+        staged = staged.join(present, column, "left_anti")
     staged = staged.select(*batch.columns, column).checkpoint(eager=True)
     summary = staged.agg(F.count(F.lit(1)).alias("n"), F.max(column).alias("latest")).first()
     if summary["n"]:
-        # Each task writes its own files per partition, so a day holding a
-        # large share of the batch is still written by many tasks.
-        writer = staged.write.partitionBy(column)
+        # Rebalancing on the partition value clusters each day's rows into few
+        # files; adaptive execution splits a day holding a large share of the
+        # batch over several tasks and merges small days.
+        writer = staged.hint("rebalance", column).write.partitionBy(column)
         if overwrite:
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
         else:
