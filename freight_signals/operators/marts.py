@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freight_signals.config import StrainConfig
-from freight_signals.functions.keys import month_key
+from freight_signals.functions.keys import month_ordinal
 from freight_signals.functions.scoring import strain_bucket, strain_index
 from freight_signals.operators.windows import RangeWindow, shift_key, window_sums
 
@@ -68,11 +68,10 @@ def mart_port_strain_daily(fct_port: DataFrame, fct_disruption: DataFrame, fct_w
     ).withColumn("strain_bucket", strain_bucket(F.col("strain_index"), cfg.bucket_bounds))
 
 
-def _previous_month(month: F.Column, months: int) -> F.Column:
-    """YYYYMM of the month ``months`` before a valid YYYYMM key; NULL for an invalid key."""
+def _month_ordinal(month: F.Column) -> F.Column:
+    """Months since year 0 of a valid YYYYMM key, so calendar months are consecutive; NULL for an invalid key."""
     valid = (month % 100 >= 1) & (month % 100 <= 12)
-    first = F.make_date(F.floor(month / 100).cast("int"), (month % 100).cast("int"), F.lit(1))
-    return F.when(valid, month_key(F.add_months(first, -months)))
+    return F.when(valid, month_ordinal(month))
 
 
 def trade_growth(fct_trade: DataFrame, cfg: StrainConfig = StrainConfig()) -> DataFrame:
@@ -88,19 +87,15 @@ def trade_growth(fct_trade: DataFrame, cfg: StrainConfig = StrainConfig()) -> Da
         w = Window.partitionBy(*series).orderBy("month_key")
         prev1 = F.lag("trade_value_usd", 1).over(w)
         prev12 = F.lag("trade_value_usd", 12).over(w)
-        with_prev = v.select("*", prev1.alias("_p1"), prev12.alias("_p12"))
     else:
-        def back(months: int, name: str) -> DataFrame:
-            return v.select(F.col("month_key").alias(f"_m{name}"), F.col("reporter_country_key").alias(f"_r{name}"),
-                            F.col("commodity_key").alias(f"_c{name}"), F.col("trade_value_usd").alias(f"_p{name}"))
-        with_prev = v.withColumn("_want1", _previous_month(F.col("month_key"), 1)).withColumn(
-            "_want12", _previous_month(F.col("month_key"), 12))
-        for months, name in ((1, "1"), (12, "12")):
-            b = back(months, name)
-            cond = ((F.col("_want" + name) == F.col("_m" + name))
-                    & F.col("reporter_country_key").eqNullSafe(F.col("_r" + name))
-                    & F.col("commodity_key").eqNullSafe(F.col("_c" + name)))
-            with_prev = with_prev.join(b, cond, "left").drop("_m" + name, "_r" + name, "_c" + name)
+        # A one-month range frame holds the series' value of exactly that
+        # earlier month, if the series has it; invalid month keys compare
+        # with nothing.
+        ordinal = _month_ordinal(F.col("month_key"))
+        w = Window.partitionBy(*series).orderBy(ordinal)
+        prev1 = F.when(ordinal.isNotNull(), F.max("trade_value_usd").over(w.rangeBetween(-1, -1)))
+        prev12 = F.when(ordinal.isNotNull(), F.max("trade_value_usd").over(w.rangeBetween(-12, -12)))
+    with_prev = v.select("*", prev1.alias("_p1"), prev12.alias("_p12"))
 
     def pct(p: str) -> F.Column:
         return F.when(F.col(p) > 0, (F.col("trade_value_usd") - F.col(p)) / F.col(p) * 100.0)
