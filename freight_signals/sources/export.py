@@ -5,13 +5,25 @@ Each line is a headerless tab-separated record.  Only three fields are read
 ``min_fields`` is in an older format and is rejected whole; the widest line
 of each file comes from a grouped aggregate (one row per file) joined back,
 so no file is ever held in one task.
+
+Export files themselves are zip archives (or gzip or plain text) of one
+headerless TSV each.  ``read_export_archives`` turns a folder of them into the
+same line table: archives do not split, so each one is unpacked by the task
+that reads it, in one Arrow-batched Python step that yields bounded batches of
+lines; everything after that is Spark expressions.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-
-from pyspark.sql import DataFrame
+import gzip
+import io
+import posixpath
+import zipfile
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Plain decimal or exponent notation for tone values.
@@ -22,6 +34,55 @@ COUNTRY_FIELD = 53
 MIN_FIELDS = 55
 
 
+# Lines per Arrow batch handed back from an unpacked archive.
+LINES_PER_BATCH = 65_536
+UNPACKED_SCHEMA = pa.schema([("file_name", pa.string()), ("line_no", pa.int32()), ("line", pa.string())])
+
+
+def _archive_text(name: str, content: bytes) -> str:
+    """The text of one export file: the members of a zip in order, a gunzipped file, or the file as it is."""
+    if name.lower().endswith(".zip"):
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            data = b"".join(archive.read(member) for member in archive.namelist())
+    elif name.lower().endswith(".gz"):
+        data = gzip.decompress(content)
+    else:
+        data = content
+    return data.decode("utf-8", errors="replace")
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Archive rows (path, content) to line rows (file_name, line_no, line), 1-based line numbers."""
+    for batch in batches:
+        paths = batch.column("path").to_pylist()
+        contents = batch.column("content").to_pylist()
+        for path, content in zip(paths, contents):
+            name = posixpath.basename(path)
+            lines = _archive_text(name, content).split("\n")
+            if lines and lines[-1] == "":
+                lines.pop()
+            for start in range(0, len(lines), LINES_PER_BATCH):
+                chunk = [line[:-1] if line.endswith("\r") else line for line in lines[start:start + LINES_PER_BATCH]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([name] * len(chunk), pa.string()),
+                     pa.array(range(start + 1, start + 1 + len(chunk)), pa.int32()),
+                     pa.array(chunk, pa.string())], schema=UNPACKED_SCHEMA)
+
+
+def read_export_archives(spark: SparkSession, path: str, glob: str = "*.export.CSV*") -> DataFrame:
+    """Lines of the export files under ``path``: file_name, file_date (the name's YYYYMMDD), line_no, line.
+
+    Reads zip, gzip or plain files whose names match ``glob``, in any
+    sub-folder.  The result has the columns of the export-line table, so the
+    readers below work on it unchanged.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
+             .load(path).select("path", "content"))
+    lines = files.mapInArrow(_unpack, "file_name string, line_no int, line string")
+    day = F.call_function("try_to_date", F.substring("file_name", 1, 8), F.lit("yyyyMMdd"))
+    return lines.select("file_name", day.alias("file_date"), "line_no", "line")
+
+
 def _in_range(lines: DataFrame, first: dt.date | None, last: dt.date | None) -> DataFrame:
     if first is not None:
         lines = lines.where(F.col("file_date") >= F.lit(first))
