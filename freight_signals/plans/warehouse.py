@@ -6,6 +6,10 @@ model used twice in one plan (a dimension joined in two roles, say) is one
 subtree that Spark computes once.  ``publish`` writes the models in
 dependency order and swaps each for its written copy, which cuts the lineage
 for the models that have several consumers.
+
+Each raw feed is grouped once at its fact grain, and the dimensions take their
+members from those groups; ``publish`` checkpoints the groups, so a full build
+scans every raw table once.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freight_signals.config import StrainConfig
 from freight_signals.operators import dims, facts, marts, staging
+from freight_signals.session import checkpoint_root
 from freight_signals.sources.lake import read_table
 
 # Models in dependency order.
@@ -68,6 +73,13 @@ class Warehouse:
         """
         paths = {}
         wanted = set(names)
+        if wanted & set(DIMENSIONS) and wanted & set(FACTS):
+            # The grouped feeds feed both dimensions and facts, which are
+            # written by separate jobs: checkpoint them once (to the shared
+            # checkpoint folder) so each raw table is scanned once per build.
+            checkpoint_root(self.spark)
+            for name in GROUPS:
+                self._models[name] = self.model(name).checkpoint(eager=True)
         for name in MODELS:
             if name not in wanted:
                 continue
@@ -90,35 +102,45 @@ class Warehouse:
     def _build_stg_weather_daily(self) -> DataFrame:
         return staging.stg_weather_daily(self.raw["weather_daily"])
 
+    # the feeds grouped at their fact grain, shared by dimensions and facts
+    def _build_port_day_groups(self) -> DataFrame:
+        return facts.port_day_groups(self.model("stg_port_ops_daily"))
+
+    def _build_trade_month_groups(self) -> DataFrame:
+        return facts.trade_month_groups(self.model("stg_trade_monthly"))
+
+    def _build_event_day_groups(self) -> DataFrame:
+        return facts.event_day_groups(self.model("stg_event_daily"))
+
     # dimensions
     def _build_dim_date(self) -> DataFrame:
         return dims.dim_date(self.spark, self.cfg.spine_start, self.cfg.spine_end)
 
     def _build_dim_country(self) -> DataFrame:
-        return dims.dim_country(self.model("stg_event_daily"), self.model("stg_trade_monthly"))
+        return dims.dim_country(self.model("event_day_groups"), self.model("trade_month_groups"))
 
     def _build_dim_port(self) -> DataFrame:
-        return dims.dim_port(self.model("stg_port_ops_daily"))
+        return dims.dim_port(self.model("port_day_groups"))
 
     def _build_dim_commodity(self) -> DataFrame:
-        return dims.dim_commodity(self.model("stg_trade_monthly"))
+        return dims.dim_commodity(self.model("trade_month_groups"))
 
     def _build_dim_event_type(self) -> DataFrame:
-        return dims.dim_event_type(self.model("stg_event_daily"))
+        return dims.dim_event_type(self.model("event_day_groups"))
 
     def _build_dim_weather_station(self) -> DataFrame:
         return dims.dim_weather_station(self.model("stg_weather_daily"))
 
     # facts
     def _build_fct_port_ops_daily(self) -> DataFrame:
-        return facts.fct_port_ops_daily(self.model("stg_port_ops_daily"), self.model("dim_port"))
+        return facts.fct_port_ops_daily(self.model("port_day_groups"), self.model("dim_port"))
 
     def _build_fct_trade_monthly(self) -> DataFrame:
-        return facts.fct_trade_monthly(self.model("stg_trade_monthly"), self.model("dim_country"),
+        return facts.fct_trade_monthly(self.model("trade_month_groups"), self.model("dim_country"),
                                        self.model("dim_commodity"))
 
     def _build_fct_disruption_daily(self) -> DataFrame:
-        return facts.fct_disruption_daily(self.model("stg_event_daily"), self.model("dim_country"),
+        return facts.fct_disruption_daily(self.model("event_day_groups"), self.model("dim_country"),
                                           self.model("dim_event_type"))
 
     def _build_fct_weather_daily(self) -> DataFrame:
@@ -153,4 +175,5 @@ class Warehouse:
 
 
 # Intermediate results that are not published as tables.
-_DERIVED = ("trailing_disruption", "trailing_weather", "trade_growth", "monthly_context")
+GROUPS = ("port_day_groups", "trade_month_groups", "event_day_groups")
+_DERIVED = GROUPS + ("trailing_disruption", "trailing_weather", "trade_growth", "monthly_context")
