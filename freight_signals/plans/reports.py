@@ -20,6 +20,16 @@ def _on_spine(mart: DataFrame, dim_date: DataFrame, key: str = "date_key") -> Da
     return mart.join(dim_date.select(F.col("date_key").alias(key), "date"), key)
 
 
+def _key_since(table: DataFrame, as_of: dt.date, days: int, key: str = "date_key") -> DataFrame:
+    """Rows whose day key is on or after ``as_of - days``.
+
+    On the date spine this equals the filter on the real date, but stated on
+    the key column it reaches the Parquet scan of the table itself.
+    """
+    first = as_of - dt.timedelta(days=days)
+    return table.where(F.col(key) >= F.lit(first.year * 10000 + first.month * 100 + first.day))
+
+
 def _ports(mart: DataFrame, dim_port: DataFrame, ports: Sequence[str]) -> DataFrame:
     chosen = dim_port.select("port_key", "port_name").where(F.col("port_name").isin(*ports))
     return mart.join(chosen, "port_key")
@@ -33,7 +43,7 @@ def strain_series(mart: DataFrame, dim_date: DataFrame, dim_port: DataFrame, por
 
 def bucket_distribution(mart: DataFrame, dim_date: DataFrame, as_of: dt.date, days: int = 30) -> DataFrame:
     """Port days per strain bucket dated on or after ``as_of - days``, largest first."""
-    rows = _on_spine(mart, dim_date).where(F.col("date") >= F.date_sub(F.lit(as_of), days))
+    rows = _on_spine(_key_since(mart, as_of, days), dim_date).where(F.col("date") >= F.date_sub(F.lit(as_of), days))
     return (rows.groupBy("strain_bucket").agg(F.count(F.lit(1)).alias("days"))
             .orderBy(F.col("days").desc(), F.col("strain_bucket").asc()))
 
@@ -55,7 +65,8 @@ def disruption_vs_strain(mart: DataFrame, dim_date: DataFrame) -> DataFrame:
 def top_disruption_types(fct_disruption: DataFrame, dim_event_type: DataFrame, dim_date: DataFrame,
                          as_of: dt.date, days: int = 90, limit: int = 10) -> DataFrame:
     """The event types with the highest disruption score dated on or after ``as_of - days``."""
-    rows = (_on_spine(fct_disruption, dim_date).where(F.col("date") >= F.date_sub(F.lit(as_of), days))
+    rows = (_on_spine(_key_since(fct_disruption, as_of, days), dim_date)
+            .where(F.col("date") >= F.date_sub(F.lit(as_of), days))
             .join(dim_event_type.select("event_type_key", "event_label"), "event_type_key"))
     totals = rows.groupBy("event_label").agg(F.sum("event_count").alias("events"),
                                              F.sum("disruption_score").alias("score"))
