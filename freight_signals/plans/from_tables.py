@@ -312,7 +312,7 @@ def normalize_trade(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def aggregate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return normalize.aggregate_events(export.read_event_export(_input(spark, tables_dir, "export_lines")))
+    return export.event_counts(export.line_groups(_input(spark, tables_dir, "export_lines")))
 
 
 def normalize_events(spark: SparkSession, tables_dir: str) -> DataFrame:

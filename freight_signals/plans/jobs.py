@@ -23,6 +23,7 @@ from freight_signals.functions.keys import day_partition, month_partition
 from freight_signals.operators import normalize
 from freight_signals.plans.warehouse import Warehouse
 from freight_signals.schemas import EVENT_DAILY, PORT_OPS, TRADE_RECORDS, WEATHER_DAILY
+from freight_signals.session import checkpoint_root
 from freight_signals.sources import export, landed
 from freight_signals.sources.sinks import load_status, write_manifest, write_partitions
 
@@ -115,10 +116,13 @@ def ingest_events(spark: SparkSession, lines: DataFrame, lake_root: str, first:
     A rejected file (wrong width) counts as a failed input.
     """
     first, last = _days(first, last)
-    rows = export.read_event_export(lines, first, last)
-    batch = normalize.normalize_events(normalize.aggregate_events(rows)).select(*EVENT_DAILY.fieldNames())
+    # One scan of the lines: partial totals per (file, country, code), kept
+    # for both the rows to write and the per-file verdicts.
+    checkpoint_root(spark)
+    groups = export.line_groups(lines, first, last).checkpoint(eager=True)
+    batch = normalize.normalize_events(export.event_counts(groups)).select(*EVENT_DAILY.fieldNames())
     written = write_partitions(batch, _table(lake_root, "event_daily"), day_partition(F.col("date")), "dt", overwrite)
-    widths = export.file_widths(lines, first, last)
+    widths = export.group_file_widths(groups)
     failed, total = _response_counts(widths, F.col("widest_line") < export.MIN_FIELDS)
     return _record(spark, lake_root, "gdelt", written, failed, total, started_at, now)
 

@@ -4,7 +4,9 @@ Each line is a headerless tab-separated record.  Only three fields are read
 (positions are parameters).  A file whose lines all have fewer fields than
 ``min_fields`` is in an older format and is rejected whole; the widest line
 of each file comes from a grouped aggregate (one row per file) joined back,
-so no file is ever held in one task.
+so no file is ever held in one task.  Counting events needs no line-level
+join at all: ``line_groups`` reduces the lines to partial totals per (file,
+country, code) in one scan, and files are accepted or rejected on those.
 
 Export files themselves are zip archives (or gzip or plain text) of one
 headerless TSV each.  ``read_export_archives`` turns a folder of them into the
@@ -107,6 +109,21 @@ def rejected_files(lines: DataFrame, first: dt.date | None = None, last: dt.date
     return file_widths(lines, first, last).where(F.col("widest_line") < min_fields)
 
 
+def _fields_of(code_field: int, tone_field: int, country_field: int) -> tuple:
+    """event_code, country_iso3 and avg_tone of a split line (``_fields``), as described in read_event_export."""
+    def at(pos: int):
+        return F.try_element_at(F.col("_fields"), F.lit(pos + 1))
+
+    code, country, tone = at(code_field), at(country_field), at(tone_field)
+    blank_code = code.isNull() | (F.trim(code) == "")
+    return (
+        F.when(blank_code, F.lit("")).when(F.length(code) == 1, F.concat(F.lit("0"), code)).otherwise(code)
+        .alias("event_code"),
+        F.when(country.isNull() | (F.trim(country) == ""), F.lit(None)).otherwise(country).alias("country_iso3"),
+        F.when(tone.rlike(TONE_TEXT), F.trim(tone).try_cast("double")).alias("avg_tone"),
+    )
+
+
 def read_event_export(lines: DataFrame, first: dt.date | None = None, last: dt.date | None = None,
                       code_field: int = CODE_FIELD, tone_field: int = TONE_FIELD,
                       country_field: int = COUNTRY_FIELD, min_fields: int = MIN_FIELDS) -> DataFrame:
@@ -120,18 +137,43 @@ def read_event_export(lines: DataFrame, first: dt.date | None = None, last: dt.d
     split = _split(_in_range(lines, first, last))
     accepted = file_widths(lines, first, last).where(F.col("widest_line") >= min_fields).select("file_name")
     rows = split.join(accepted, "file_name", "left_semi")
+    return rows.select("file_name", "file_date", "line_no", *_fields_of(code_field, tone_field, country_field))
 
-    def at(pos: int):
-        return F.try_element_at(F.col("_fields"), F.lit(pos + 1))
 
-    code = at(code_field)
-    country = at(country_field)
-    tone = at(tone_field)
-    blank_code = code.isNull() | (F.trim(code) == "")
-    return rows.select(
-        "file_name", "file_date", "line_no",
-        F.when(blank_code, F.lit("")).when(F.length(code) == 1, F.concat(F.lit("0"), code)).otherwise(code)
-        .alias("event_code"),
-        F.when(country.isNull() | (F.trim(country) == ""), F.lit(None)).otherwise(country).alias("country_iso3"),
-        F.when(tone.rlike(TONE_TEXT), F.trim(tone).try_cast("double")).alias("avg_tone"),
-    )
+def line_groups(lines: DataFrame, first: dt.date | None = None, last: dt.date | None = None,
+                code_field: int = CODE_FIELD, tone_field: int = TONE_FIELD,
+                country_field: int = COUNTRY_FIELD) -> DataFrame:
+    """Partial event totals per (file, day, country, code) and the widest line of each group, in one scan.
+
+    Lines are reduced map-side to one row per group before any shuffle, so a
+    file holding a large share of all lines costs no more than its groups;
+    whether a file is accepted is decided afterwards on these small rows.
+    Columns: file_name, file_date, country_iso3, event_code, lines, tone_sum,
+    tone_n, widest_line.
+    """
+    split = _split(_in_range(lines, first, last))
+    code, country, tone = _fields_of(code_field, tone_field, country_field)
+    return split.select("file_name", "file_date", code, country, tone, F.size("_fields").alias("_width")).groupBy(
+        "file_name", "file_date", "country_iso3", "event_code").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("avg_tone").alias("tone_sum"), F.count("avg_tone").alias("tone_n"),
+        F.max("_width").alias("widest_line"))
+
+
+def group_file_widths(groups: DataFrame) -> DataFrame:
+    """Per file of ``line_groups``: its day and its widest line."""
+    return groups.groupBy("file_name", "file_date").agg(F.max("widest_line").alias("widest_line"))
+
+
+def event_totals(groups: DataFrame, min_fields: int = MIN_FIELDS) -> DataFrame:
+    """Per (day, country, code) of accepted files: lines, tone_sum and tone_n; NULL countries dropped."""
+    accepted = group_file_widths(groups).where(F.col("widest_line") >= min_fields).select("file_name")
+    kept = groups.where(F.col("country_iso3").isNotNull()).join(accepted, "file_name", "left_semi")
+    return kept.groupBy(F.col("file_date").alias("date"), "country_iso3", "event_code").agg(
+        F.sum("lines").alias("lines"), F.sum("tone_sum").alias("tone_sum"), F.sum("tone_n").alias("tone_n"))
+
+
+def event_counts(groups: DataFrame, min_fields: int = MIN_FIELDS) -> DataFrame:
+    """Per (day, country, code) of accepted files: line count and mean of the non-NULL tones."""
+    totals = event_totals(groups, min_fields)
+    return totals.select("date", "country_iso3", "event_code", F.col("lines").cast("int").alias("event_count"),
+                         F.try_divide(F.col("tone_sum"), F.col("tone_n")).alias("avg_tone"))

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from freight_signals.schemas import EXPORT_LINES
-from freight_signals.sources.export import read_event_export
+from freight_signals.sources.export import event_totals, line_groups
 
 KEYS = ("date", "country_iso3", "event_code")
 TOTALS = T.StructType([
@@ -62,9 +62,7 @@ def _snapshot_path(totals_path: str, batch_id: int) -> str:
 
 def batch_totals(lines: DataFrame) -> DataFrame:
     """Per key: line count, tone sum and tone count of the accepted files among ``lines``."""
-    rows = read_event_export(lines).where(F.col("country_iso3").isNotNull())
-    return rows.groupBy(F.col("file_date").alias("date"), "country_iso3", "event_code").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("avg_tone").alias("tone_sum"), F.count("avg_tone").alias("tone_n"))
+    return event_totals(line_groups(lines))
 
 
 def running_totals(spark: SparkSession, totals_path: str, upto: int | None = None) -> DataFrame:

@@ -74,6 +74,8 @@ def test_read_event_export_and_aggregate(spark, folder):
     agg = normalize.aggregate_events(rows)
     assert normalized([tuple(r) for r in agg.collect()]) == normalized(brute.aggregate(exp))
     assert normalized([tuple(r) for r in normalize.normalize_events(agg).collect()]) == normalized(brute.aggregate(exp))
+    one_pass = export.event_counts(export.line_groups(lines))
+    assert normalized([tuple(r) for r in one_pass.collect()]) == normalized(brute.aggregate(exp))
 
 
 def test_pivot_weather(spark, folder):
