@@ -29,6 +29,12 @@ DIMENSIONS = ("dim_date", "dim_country", "dim_port", "dim_commodity", "dim_event
 FACTS = ("fct_port_ops_daily", "fct_trade_monthly", "fct_disruption_daily", "fct_weather_daily")
 MARTS = ("mart_port_strain_daily", "mart_trade_impact_monthly", "mart_event_impact_windows", "mart_load_health")
 TABLE_MODELS = DIMENSIONS + FACTS + MARTS
+# Day or month key each published fact and mart is sorted by inside its files.
+CLUSTER_KEYS = {
+    "fct_port_ops_daily": "date_key", "fct_trade_monthly": "month_key", "fct_disruption_daily": "date_key",
+    "fct_weather_daily": "date_key", "mart_port_strain_daily": "date_key", "mart_trade_impact_monthly": "month_key",
+    "mart_event_impact_windows": "event_date_key",
+}
 MODELS = STAGING + TABLE_MODELS
 
 
@@ -84,7 +90,12 @@ class Warehouse:
             if name not in wanted:
                 continue
             path = f"{out_root.rstrip('/')}/{name}"
-            self.model(name).write.mode("overwrite").parquet(path)
+            table = self.model(name)
+            if name in CLUSTER_KEYS:
+                # Sorted files give each row group a narrow key range, so a
+                # date-bounded read skips the rest by Parquet statistics.
+                table = table.sortWithinPartitions(CLUSTER_KEYS[name])
+            table.write.mode("overwrite").parquet(path)
             self._models[name] = self.spark.read.parquet(path)
             paths[name] = path
         return paths
