@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freight_signals.functions.scoring import weather_anomaly_score
+from freight_signals.functions.scoring import severity_weight, weather_anomaly_score
 
 PORT_MEASURES = ("teu_total", "vessel_calls", "avg_vessel_wait_hours", "terminal_dwell_days",
                  "rail_dwell_days", "truck_turn_time_min")
@@ -85,3 +85,32 @@ def fct_weather_daily(stg_weather: DataFrame, dim_station: DataFrame) -> DataFra
         "date_key", "station_key", "temp_avg_c", "precipitation_mm", "wind_avg_mps", "storm_flag",
         weather_anomaly_score(F.col("temp_avg_c"), F.col("precipitation_mm"), F.col("wind_avg_mps"),
                               F.col("storm_flag")).alias("weather_anomaly_score"))
+
+
+def daily_disruption(event_groups: DataFrame) -> DataFrame:
+    """Per day: the total disruption score, i.e. fct_disruption_daily summed per day.
+
+    Taken straight from the grouped events (NULL codes drop out, as at the
+    fact's event-type join; the country join changes no total), so a day's
+    signal needs no dimension.  Columns: date_key, score.
+    """
+    scored = event_groups.where(F.col("event_code").isNotNull()).select(
+        "date_key", (F.col("event_count") * severity_weight(F.col("event_code"))).alias("_score"))
+    return scored.groupBy("date_key").agg(F.sum("_score").alias("score"))
+
+
+def daily_weather(stg_weather: DataFrame) -> DataFrame:
+    """Per day: sum and number of anomaly scores over the rows of fct_weather_daily.
+
+    A staged row appears in the fact once per name its station has, so it
+    counts with that multiplicity; the names per station come from a grouped
+    aggregate, not from the numbered dimension.  Columns: date_key,
+    score_sum, score_n.
+    """
+    names = stg_weather.select("station_id", "station_name").distinct().groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("_names"))
+    score = weather_anomaly_score(F.col("temp_avg_c"), F.col("precipitation_mm"), F.col("wind_avg_mps"),
+                                  F.col("storm_flag"))
+    rows = stg_weather.join(names, "station_id").select("date_key", (score * F.col("_names")).alias("_s"), "_names")
+    return rows.groupBy("date_key").agg(F.sum("_s").alias("score_sum"),
+                                        F.sum("_names").cast("double").alias("score_n"))

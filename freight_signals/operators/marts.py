@@ -11,45 +11,48 @@ from freight_signals.functions.scoring import strain_bucket, strain_index
 from freight_signals.operators.windows import RangeWindow, shift_key, window_sums
 
 
-def _disruption_window(fct_disruption: DataFrame, cfg: StrainConfig) -> RangeWindow:
-    daily = fct_disruption.groupBy("date_key").agg(F.sum("disruption_score").alias("score"))
-    return RangeWindow(daily, -cfg.disruption_days, 0, {"disruption_score_14d": "score"})
+def _disruption_window(disruption_by_day: DataFrame, cfg: StrainConfig) -> RangeWindow:
+    return RangeWindow(disruption_by_day, -cfg.disruption_days, 0, {"disruption_score_14d": "score"})
 
 
-def _weather_window(fct_weather: DataFrame, cfg: StrainConfig) -> RangeWindow:
-    daily = fct_weather.groupBy("date_key").agg(
-        F.sum("weather_anomaly_score").alias("score_sum"),
-        F.count("weather_anomaly_score").cast("double").alias("score_n"))
-    return RangeWindow(daily, -cfg.weather_days, 0, {"_wsum": "score_sum", "_wn": "score_n"})
+def _weather_window(weather_by_day: DataFrame, cfg: StrainConfig) -> RangeWindow:
+    return RangeWindow(weather_by_day, -cfg.weather_days, 0, {"_wsum": "score_sum", "_wn": "score_n"})
 
 
 def _weather_mean() -> F.Column:
     return F.try_divide(F.col("_wsum"), F.col("_wn")).alias("weather_anomaly_7d")
 
 
-def trailing_disruption(fct_port: DataFrame, fct_disruption: DataFrame, cfg: StrainConfig = StrainConfig()) -> DataFrame:
-    """Per port day: total disruption score over days ``[k - 14, k]`` (NULL when none)."""
+def trailing_disruption(fct_port: DataFrame, disruption_by_day: DataFrame,
+                        cfg: StrainConfig = StrainConfig()) -> DataFrame:
+    """Per port day: total disruption score over days ``[k - 14, k]`` (NULL when none).
+
+    ``disruption_by_day``: date_key and that day's total score (see facts.daily_disruption).
+    """
     targets = fct_port.select("date_key").distinct()
-    return window_sums(targets, [_disruption_window(fct_disruption, cfg)], cfg.window_mode)
+    return window_sums(targets, [_disruption_window(disruption_by_day, cfg)], cfg.window_mode)
 
 
-def trailing_weather(fct_port: DataFrame, fct_weather: DataFrame, cfg: StrainConfig = StrainConfig()) -> DataFrame:
-    """Per port day: mean anomaly score of all station rows dated ``[k - 7, k]`` (NULL when none)."""
+def trailing_weather(fct_port: DataFrame, weather_by_day: DataFrame, cfg: StrainConfig = StrainConfig()) -> DataFrame:
+    """Per port day: mean anomaly score of all station rows dated ``[k - 7, k]`` (NULL when none).
+
+    ``weather_by_day``: date_key, score_sum and score_n of the weather fact rows (see facts.daily_weather).
+    """
     targets = fct_port.select("date_key").distinct()
-    sums = window_sums(targets, [_weather_window(fct_weather, cfg)], cfg.window_mode)
+    sums = window_sums(targets, [_weather_window(weather_by_day, cfg)], cfg.window_mode)
     return sums.select("date_key", _weather_mean())
 
 
-def day_signals(fct_port: DataFrame, fct_disruption: DataFrame, fct_weather: DataFrame,
+def day_signals(fct_port: DataFrame, disruption_by_day: DataFrame, weather_by_day: DataFrame,
                 cfg: StrainConfig = StrainConfig()) -> DataFrame:
     """Both shared signals for every port day, one row per day, from one exchange."""
     targets = fct_port.select("date_key").distinct()
-    sums = window_sums(targets, [_disruption_window(fct_disruption, cfg), _weather_window(fct_weather, cfg)],
+    sums = window_sums(targets, [_disruption_window(disruption_by_day, cfg), _weather_window(weather_by_day, cfg)],
                        cfg.window_mode)
     return sums.select("date_key", "disruption_score_14d", _weather_mean())
 
 
-def mart_port_strain_daily(fct_port: DataFrame, fct_disruption: DataFrame, fct_weather: DataFrame,
+def mart_port_strain_daily(fct_port: DataFrame, disruption_by_day: DataFrame, weather_by_day: DataFrame,
                            cfg: StrainConfig = StrainConfig()) -> DataFrame:
     """Port facts beside the day's shared signals, with strain index and bucket.
 
@@ -57,7 +60,7 @@ def mart_port_strain_daily(fct_port: DataFrame, fct_disruption: DataFrame, fct_w
     day-grain lookup that adaptive execution turns into a broadcast once the
     measured size allows it.
     """
-    signals = day_signals(fct_port, fct_disruption, fct_weather, cfg)
+    signals = day_signals(fct_port, disruption_by_day, weather_by_day, cfg)
     joined = fct_port.join(signals, "date_key", "left")
     index = strain_index(F.col("teu_total"), F.col("terminal_dwell_days"), F.col("avg_vessel_wait_hours"),
                          F.col("truck_turn_time_min"), F.col("disruption_score_14d"), F.col("weather_anomaly_7d"),
@@ -104,12 +107,12 @@ def trade_growth(fct_trade: DataFrame, cfg: StrainConfig = StrainConfig()) -> Da
                             pct("_p1").alias("trade_value_mom_pct"), pct("_p12").alias("trade_value_yoy_pct"))
 
 
-def monthly_context(mart_strain: DataFrame, fct_disruption: DataFrame) -> DataFrame:
+def monthly_context(mart_strain: DataFrame, disruption_by_day: DataFrame) -> DataFrame:
     """Per month: mean strain over all port days and total disruption score."""
     strain = mart_strain.groupBy((F.col("date_key") / 100).cast("int").alias("month_key")).agg(
         F.avg("strain_index").alias("avg_strain_index_month"))
-    disruption = fct_disruption.groupBy((F.col("date_key") / 100).cast("int").alias("month_key")).agg(
-        F.sum("disruption_score").alias("disruption_score_month"))
+    disruption = disruption_by_day.groupBy((F.col("date_key") / 100).cast("int").alias("month_key")).agg(
+        F.sum("score").alias("disruption_score_month"))
     return strain.join(disruption, "month_key", "full").select(
         "month_key", "avg_strain_index_month", "disruption_score_month")
 

@@ -158,21 +158,27 @@ class Warehouse:
         return facts.fct_weather_daily(self.model("stg_weather_daily"), self.model("dim_weather_station"))
 
     # signals and marts
+    def _build_daily_disruption(self) -> DataFrame:
+        return facts.daily_disruption(self.model("event_day_groups"))
+
+    def _build_daily_weather(self) -> DataFrame:
+        return facts.daily_weather(self.model("stg_weather_daily"))
+
     def _build_trailing_disruption(self) -> DataFrame:
-        return marts.trailing_disruption(self.model("fct_port_ops_daily"), self.model("fct_disruption_daily"), self.cfg)
+        return marts.trailing_disruption(self.model("fct_port_ops_daily"), self.model("daily_disruption"), self.cfg)
 
     def _build_trailing_weather(self) -> DataFrame:
-        return marts.trailing_weather(self.model("fct_port_ops_daily"), self.model("fct_weather_daily"), self.cfg)
+        return marts.trailing_weather(self.model("fct_port_ops_daily"), self.model("daily_weather"), self.cfg)
 
     def _build_mart_port_strain_daily(self) -> DataFrame:
-        return marts.mart_port_strain_daily(self.model("fct_port_ops_daily"), self.model("fct_disruption_daily"),
-                                            self.model("fct_weather_daily"), self.cfg)
+        return marts.mart_port_strain_daily(self.model("fct_port_ops_daily"), self.model("daily_disruption"),
+                                            self.model("daily_weather"), self.cfg)
 
     def _build_trade_growth(self) -> DataFrame:
         return marts.trade_growth(self.model("fct_trade_monthly"), self.cfg)
 
     def _build_monthly_context(self) -> DataFrame:
-        return marts.monthly_context(self.model("mart_port_strain_daily"), self.model("fct_disruption_daily"))
+        return marts.monthly_context(self.model("mart_port_strain_daily"), self.model("daily_disruption"))
 
     def _build_mart_trade_impact_monthly(self) -> DataFrame:
         return marts.mart_trade_impact_monthly(self.model("trade_growth"), self.model("monthly_context"))
@@ -187,4 +193,4 @@ class Warehouse:
 
 # Intermediate results that are not published as tables.
 GROUPS = ("port_day_groups", "trade_month_groups", "event_day_groups")
-_DERIVED = GROUPS + ("trailing_disruption", "trailing_weather", "trade_growth", "monthly_context")
+_DERIVED = GROUPS + ("daily_disruption", "daily_weather", "trailing_disruption", "trailing_weather", "trade_growth", "monthly_context")
