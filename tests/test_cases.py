@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from freight_signals.functions.scoring import strain_bucket
 from freight_signals.operators import quality
 from freight_signals.plans import reports
+from freight_signals.plans.warehouse import Warehouse
 from tests.tables import D, port_row, warehouse
 
 
@@ -176,3 +177,10 @@ def test_trade_value_trend_reporter(spark):
     got = reports.trade_value_trend(wh.mart_trade_impact_monthly, wh.dim_country, wh.dim_commodity, "USA").collect()
     assert sorted((r.month_key, r.commodity_name, r.trade_value_usd) for r in got) == [(202501, None, 5.0), (202501, None, 7.0)]
     assert reports.trade_value_trend(wh.mart_trade_impact_monthly, wh.dim_country, wh.dim_commodity, "FRA").count() == 0
+
+
+def test_trade_fact_preserves_total_value(spark, sf001):
+    wh = Warehouse.from_lake(spark, sf001)
+    staged = wh.stg_trade_monthly.agg(F.sum("trade_value_usd")).first()[0]
+    fact = wh.fct_trade_monthly.agg(F.sum("trade_value_usd")).first()[0]
+    assert math.isclose(staged, fact, rel_tol=1e-9)

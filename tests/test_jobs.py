@@ -168,3 +168,13 @@ def test_backfill_equals_one_load_of_the_range(spark, scratch):
     assert result.rows_loaded == 3
     counts = {r.model: r.rows for r in built.collect()}
     assert counts["fct_port_ops_daily"] == 3  # (day 1, A), (day 1, B), (day 2, A)
+
+
+def test_range_load_equals_single_day_loads(spark, sf001, scratch):
+    lines = lake.read_table(spark, sf001, "export_lines")
+    days = [r.file_date for r in lines.select("file_date").distinct().orderBy("file_date").limit(3).collect()]
+    whole = jobs.ingest_events(spark, lines, f"{scratch}/whole", days[0], days[-1], now=NOW)
+    singles = [jobs.ingest_events(spark, lines, f"{scratch}/single", day, now=NOW) for day in days]
+    assert whole.rows_loaded == sum(s.rows_loaded for s in singles)
+    assert sorted(tuple(r) for r in lake.read_table(spark, f"{scratch}/whole", "event_daily").collect()) == sorted(
+        tuple(r) for r in lake.read_table(spark, f"{scratch}/single", "event_daily").collect())
