@@ -65,10 +65,14 @@ def _response_counts(responses: DataFrame, failed_flag) -> tuple[int, int]:
 
 def ingest_port_ops(spark: SparkSession, responses: DataFrame, lake_root: str, first: dt.date,
                     last: dt.date | None = None, overwrite: bool = False, now: dt.datetime | None = None,
-                    started_at: dt.datetime | None = None) -> IngestResult:
-    """Landed port responses of request days ``first..last`` into ``port_ops`` day partitions."""
+                    started_at: dt.datetime | None = None, port_ids: Sequence[str] | None = None) -> IngestResult:
+    """Landed port responses of request days ``first..last`` into ``port_ops`` day partitions.
+
+    ``port_ids`` limits the load to the responses requested for those ports (default all).
+    """
     first, last = _days(first, last)
-    in_range = responses.where(F.col("request_date").between(F.lit(first), F.lit(last)))
+    in_range = landed.select_requests(
+        responses.where(F.col("request_date").between(F.lit(first), F.lit(last))), "port_id", port_ids)
     batch = normalize.normalize_port_ops(landed.port_records(in_range)).select(*PORT_OPS.fieldNames())
     written = write_partitions(batch, _table(lake_root, "port_ops"), day_partition(F.col("date")), "dt", overwrite)
     failed, total = _response_counts(landed.parsed(in_range, "port_ops"), ~F.col("ok"))
@@ -77,10 +81,14 @@ def ingest_port_ops(spark: SparkSession, responses: DataFrame, lake_root: str, f
 
 def ingest_weather(spark: SparkSession, responses: DataFrame, lake_root: str, first: dt.date,
                    last: dt.date | None = None, overwrite: bool = False, now: dt.datetime | None = None,
-                   started_at: dt.datetime | None = None) -> IngestResult:
-    """Landed weather responses of request days ``first..last`` pivoted into ``weather_daily`` day partitions."""
+                   started_at: dt.datetime | None = None, station_ids: Sequence[str] | None = None) -> IngestResult:
+    """Landed weather responses of request days ``first..last`` pivoted into ``weather_daily`` day partitions.
+
+    ``station_ids`` limits the load to the responses requested for those stations (default all).
+    """
     first, last = _days(first, last)
-    in_range = responses.where(F.col("request_date").between(F.lit(first), F.lit(last)))
+    in_range = landed.select_requests(
+        responses.where(F.col("request_date").between(F.lit(first), F.lit(last))), "station_id", station_ids)
     batch = normalize.pivot_weather(landed.weather_observations(in_range)).select(*WEATHER_DAILY.fieldNames())
     written = write_partitions(batch, _table(lake_root, "weather_daily"), day_partition(F.col("date")), "dt",
                                overwrite)

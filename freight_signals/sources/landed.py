@@ -28,6 +28,13 @@ def _request_param(request_key: Column, name: str) -> Column:
     return F.when(request_key.rlike(f"(^|&){name}="), value)
 
 
+def select_requests(landed: DataFrame, param: str, values: Sequence[str] | None) -> DataFrame:
+    """Responses whose request key has ``param`` set to one of ``values``; all responses when None."""
+    if values is None:
+        return landed
+    return landed.where(_request_param(F.col("request_key"), param).isin(*values))
+
+
 def parsed(landed: DataFrame, source: str) -> DataFrame:
     """Responses of one source with the parsed body ``v`` and an ``ok`` flag (200 and strict JSON)."""
     rows = landed.where(F.col("source") == source).withColumn("v", F.try_parse_json("body"))
@@ -55,9 +62,13 @@ def port_records(landed: DataFrame) -> DataFrame:
     return _explode_objects(rows, F.col("v"), ["response_id", "request_date", "port_id", "fetched_at"])
 
 
-def read_port_payloads(landed: DataFrame) -> DataFrame:
-    """One row per port record: response_id, request_date, port_id, position, record (JSON text)."""
-    return port_records(landed).select("response_id", "request_date", "port_id", "position", "record")
+def read_port_payloads(landed: DataFrame, port_ids: Sequence[str] | None = None) -> DataFrame:
+    """One row per port record: response_id, request_date, port_id, position, record (JSON text).
+
+    ``port_ids`` keeps only the responses requested for those ports (default all).
+    """
+    rows = port_records(select_requests(landed, "port_id", port_ids))
+    return rows.select("response_id", "request_date", "port_id", "position", "record")
 
 
 def failed_responses(landed: DataFrame, source: str, must_be_object: bool = False) -> DataFrame:
@@ -135,9 +146,13 @@ def weather_observations(landed: DataFrame) -> DataFrame:
             .withColumn("record", F.to_json("record_v")))
 
 
-def read_weather_payloads(landed: DataFrame) -> DataFrame:
-    """One row per weather observation: response_id, request_date, station_tag, position, record."""
-    return weather_observations(landed).select("response_id", "request_date", "station_tag", "position", "record")
+def read_weather_payloads(landed: DataFrame, station_ids: Sequence[str] | None = None) -> DataFrame:
+    """One row per weather observation: response_id, request_date, station_tag, position, record.
+
+    ``station_ids`` keeps only the responses requested for those stations (default all).
+    """
+    rows = weather_observations(select_requests(landed, "station_id", station_ids))
+    return rows.select("response_id", "request_date", "station_tag", "position", "record")
 
 
 def landed_month_range(landed: DataFrame, source: str = "comtrade") -> tuple[dt.date, dt.date]:

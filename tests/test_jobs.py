@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from freight_signals import schemas
 from freight_signals.functions.keys import day_partition
 from freight_signals.plans import jobs
-from freight_signals.sources import lake, sinks
+from freight_signals.sources import landed, lake, sinks
 from tests.tables import frame, port_row
 
 D = dt.date
@@ -178,3 +178,13 @@ def test_range_load_equals_single_day_loads(spark, sf001, scratch):
     assert whole.rows_loaded == sum(s.rows_loaded for s in singles)
     assert sorted(tuple(r) for r in lake.read_table(spark, f"{scratch}/whole", "event_daily").collect()) == sorted(
         tuple(r) for r in lake.read_table(spark, f"{scratch}/single", "event_daily").collect())
+
+
+def test_port_selection(spark, scratch):
+    landed_rows = _landed(spark, [
+        _port_response(1, D(2025, 11, 1), "AAA", json.dumps({"port_name": "A"})),
+        (2, "port_ops", D(2025, 11, 1), "port_id=BBB", dt.datetime(2025, 11, 1, 9), 500, "error"),
+    ])
+    assert [r.port_id for r in landed.read_port_payloads(landed_rows, ["AAA"]).collect()] == ["AAA"]
+    result = jobs.ingest_port_ops(spark, landed_rows, scratch, D(2025, 11, 1), now=NOW, port_ids=["AAA"])
+    assert (result.rows_loaded, result.failed, result.total, result.manifest.first().status) == (1, 0, 1, "ok")
