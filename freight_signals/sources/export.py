@@ -23,6 +23,7 @@ import io
 import posixpath
 import zipfile
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +54,7 @@ def _archive_text(name: str, content: bytes) -> str:
     return data.decode("utf-8", errors="replace")
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpack(batches: Iterator[pa.RecordBatch], lines_per_batch: int = LINES_PER_BATCH) -> Iterator[pa.RecordBatch]:
     """Archive rows (path, content) to line rows (file_name, line_no, line), 1-based line numbers."""
     for batch in batches:
         paths = batch.column("path").to_pylist()
@@ -63,15 +64,16 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lines = _archive_text(name, content).split("\n")
             if lines and lines[-1] == "":
                 lines.pop()
-            for start in range(0, len(lines), LINES_PER_BATCH):
-                chunk = [line[:-1] if line.endswith("\r") else line for line in lines[start:start + LINES_PER_BATCH]]
+            for start in range(0, len(lines), lines_per_batch):
+                chunk = [line[:-1] if line.endswith("\r") else line for line in lines[start:start + lines_per_batch]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([name] * len(chunk), pa.string()),
                      pa.array(range(start + 1, start + 1 + len(chunk)), pa.int32()),
                      pa.array(chunk, pa.string())], schema=UNPACKED_SCHEMA)
 
 
-def read_export_archives(spark: SparkSession, path: str, glob: str = "*.export.CSV*") -> DataFrame:
+def read_export_archives(spark: SparkSession, path: str, glob: str = "*.export.CSV*",
+                         lines_per_batch: int = LINES_PER_BATCH) -> DataFrame:
     """Lines of the export files under ``path``: file_name, file_date (the name's YYYYMMDD), line_no, line.
 
     Reads zip, gzip or plain files whose names match ``glob``, in any
@@ -80,7 +82,8 @@ def read_export_archives(spark: SparkSession, path: str, glob: str = "*.export.C
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
              .load(path).select("path", "content"))
-    lines = files.mapInArrow(_unpack, "file_name string, line_no int, line string")
+    lines = files.mapInArrow(partial(_unpack, lines_per_batch=lines_per_batch),
+                             "file_name string, line_no int, line string")
     day = F.call_function("try_to_date", F.substring("file_name", 1, 8), F.lit("yyyyMMdd"))
     return lines.select("file_name", day.alias("file_date"), "line_no", "line")
 

@@ -44,3 +44,11 @@ def test_archives_read_as_lines(spark, scratch):
     events = normalize.aggregate_events(export.read_event_export(lines))
     assert sorted(tuple(r) for r in events.collect()) == [(d1, "USA", "18", 3, -10 / 3), (d2, "FRA", "01", 1, 0.5)]
     assert [tuple(r) for r in export.rejected_files(lines).collect()] == [("20251102.cccc.export.CSV", d2, 44)]
+
+
+def test_line_numbers_continue_across_batches(spark, scratch):
+    lines = [_line(i, "18", "USA", str(i)) for i in range(1, 8)]
+    with zipfile.ZipFile(f"{scratch}/20251103.dddd.export.CSV.zip", "w") as archive:
+        archive.writestr("20251103.dddd.export.CSV", "\n".join(lines))
+    got = export.read_export_archives(spark, scratch, lines_per_batch=3).orderBy("line_no").collect()
+    assert [(r.line_no, r.line) for r in got] == list(enumerate(lines, start=1))
