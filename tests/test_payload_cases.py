@@ -59,3 +59,27 @@ def test_weather_observations_take_the_requested_station(spark):
     assert [(r.station_id, r.station_name, r.temp_avg_c, r.precipitation_mm, r.wind_avg_mps, r.storm_flag)
             for r in pivot] == [("WS:1", "WS:1", 12.0, 60.0, None, True)]
     assert {r.response_id for r in landed.failed_responses(rows, "noaa", must_be_object=True).collect()} == {3, 4}
+
+
+def test_port_record_coercion(spark):
+    records = [
+        {"port": "A", "teu_total": "x", "vessel_calls": 3.7},
+        {"port_name": None, "port": "B", "teu_total": "1,200", "vessel_calls": "3", "source_record_count": None},
+        {"teu_total": "1_000", "vessel_calls": "3.7", "avg_vessel_wait_hours": "", "terminal_dwell_days": "NaN",
+         "rail_dwell_days": "2.5e1", "truck_turn_time_min": True, "source_record_count": {"n": 1},
+         "source_min_ts": "2025-11-01T10:00:00Z", "source_max_ts": "2025-11-01 12:30:00+02:00"},
+        {"port_name": " c ", "teu_total": 5, "source_min_ts": "yesterday", "source_max_ts": "2025-11-01T08:00:00.5"},
+    ]
+    rows = _responses(spark, [(1, "port_ops", D(2025, 11, 1), "port_id=AAA", AT, 200, json.dumps(records))])
+    out = normalize.normalize_port_ops(landed.port_records(rows).orderBy("position")).collect()
+    assert [r.port_name for r in out] == ["A", None, "", " c "]
+    assert [r.teu_total for r in out][:2] == [None, None] and out[3].teu_total == 5.0
+    assert out[2].teu_total is None and out[2].avg_vessel_wait_hours is None
+    assert out[2].terminal_dwell_days != out[2].terminal_dwell_days  # NaN text gives NaN
+    assert out[2].rail_dwell_days == 25.0 and out[2].truck_turn_time_min is None
+    assert [r.vessel_calls for r in out] == [3, 3, None, None]
+    assert [r.source_record_count for r in out] == [1, None, None, 1]
+    assert out[2].source_min_ts == dt.datetime(2025, 11, 1, 10, 0)
+    assert out[2].source_max_ts == dt.datetime(2025, 11, 1, 10, 30)
+    assert out[3].source_min_ts is None and out[3].source_max_ts == dt.datetime(2025, 11, 1, 8, 0, 0, 500000)
+    assert all(r.date == D(2025, 11, 1) for r in out)
