@@ -40,18 +40,22 @@ def _published(wh: Warehouse, name: str) -> DataFrame:
 
 
 def stg_port_ops_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw port rows with an integer day key."""
     return _warehouse(spark, tables_dir).stg_port_ops_daily
 
 
 def stg_trade_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw trade rows with the period as month key."""
     return _warehouse(spark, tables_dir).stg_trade_monthly
 
 
 def stg_event_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw event rows with an integer day key."""
     return _warehouse(spark, tables_dir).stg_event_daily
 
 
 def stg_weather_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw weather rows with an integer day key."""
     return _warehouse(spark, tables_dir).stg_weather_daily
 
 
@@ -59,38 +63,47 @@ def stg_weather_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every country code seen in events and trade, numbered in code order."""
     return _warehouse(spark, tables_dir).dim_country
 
 
 def dim_port(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct port names numbered in name order, a NULL name last."""
     return _warehouse(spark, tables_dir).dim_port
 
 
 def dim_commodity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct HS codes with their level, numbered in code order."""
     return _warehouse(spark, tables_dir).dim_commodity
 
 
 def dim_event_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct event codes with label and severity weight."""
     return _warehouse(spark, tables_dir).dim_event_type
 
 
 def dim_weather_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct station id and name pairs, numbered by id then name."""
     return _warehouse(spark, tables_dir).dim_weather_station
 
 
 def fct_port_ops_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Port measures averaged per day and port."""
     return _warehouse(spark, tables_dir).fct_port_ops_daily
 
 
 def fct_trade_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trade summed per month, reporter, partner, commodity and flow."""
     return _warehouse(spark, tables_dir).fct_trade_monthly
 
 
 def fct_disruption_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event counts, mean tone and weighted disruption per day, country and event type."""
     return _warehouse(spark, tables_dir).fct_disruption_daily
 
 
 def fct_weather_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each staged weather row with its 0-5 anomaly score."""
     return _warehouse(spark, tables_dir).fct_weather_daily
 
 
@@ -98,55 +111,68 @@ def fct_weather_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trailing_disruption(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Disruption total over the 14-day window ending on each port day."""
     return _warehouse(spark, tables_dir).trailing_disruption
 
 
 def trailing_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean weather anomaly over the 7-day window ending on each port day."""
     return _warehouse(spark, tables_dir).trailing_weather
 
 
 def strain_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strain index of each port day."""
     return _warehouse(spark, tables_dir).mart_port_strain_daily.select("date_key", "port_key", "strain_index")
 
 
 def strain_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strain index and its bucket for each port day."""
     return _warehouse(spark, tables_dir).mart_port_strain_daily.select(
         "date_key", "port_key", "strain_index", "strain_bucket")
 
 
 def mart_port_strain_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily port strain mart, published as a table and read back."""
     return _published(_warehouse(spark, tables_dir), "mart_port_strain_daily")
 
 
 def mart_port_strain_daily_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily port strain mart with windows counted in calendar days."""
     return _warehouse(spark, tables_dir, window_mode="calendar").mart_port_strain_daily
 
 
 def trade_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-over-month and year-over-year change per reporter and commodity, by series rows."""
     return _warehouse(spark, tables_dir).trade_growth
 
 
 def trade_growth_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trade change against the calendar month one and twelve months earlier."""
     return _warehouse(spark, tables_dir, lag_mode="calendar").trade_growth
 
 
 def monthly_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean strain and total disruption per month."""
     return _warehouse(spark, tables_dir).monthly_context
 
 
 def mart_trade_impact_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trade growth beside its month's strain and disruption, published and read back."""
     return _published(_warehouse(spark, tables_dir), "mart_trade_impact_monthly")
 
 
 def mart_event_impact_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean daily strain before and after each event day."""
     return _warehouse(spark, tables_dir).mart_event_impact_windows
 
 
 def mart_event_impact_windows_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event study over calendar-day windows."""
     return _warehouse(spark, tables_dir, window_mode="calendar").mart_event_impact_windows
 
 
 def mart_load_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every load manifest row stamped with the build date, published and read back."""
     return _published(_warehouse(spark, tables_dir), "mart_load_health")
 
 
@@ -154,56 +180,67 @@ def mart_load_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def strain_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily strain index of the chosen ports."""
     wh = _warehouse(spark, tables_dir)
     return reports.strain_series(wh.mart_port_strain_daily, wh.dim_date, wh.dim_port, wh.cfg.ports)
 
 
 def bucket_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Port days per strain bucket since 30 days before the report date."""
     wh = _warehouse(spark, tables_dir)
     return reports.bucket_distribution(wh.mart_port_strain_daily, wh.dim_date, wh.cfg.build_date())
 
 
 def strain_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dwell, wait and truck-turn components of the chosen ports by date."""
     wh = _warehouse(spark, tables_dir)
     return reports.strain_components(wh.mart_port_strain_daily, wh.dim_date, wh.dim_port, wh.cfg.ports)
 
 
 def disruption_vs_strain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each port day's strain beside that day's 14-day disruption total."""
     wh = _warehouse(spark, tables_dir)
     return reports.disruption_vs_strain(wh.mart_port_strain_daily, wh.dim_date)
 
 
 def top_disruption_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten event types with the most disruption since 90 days before the report date."""
     wh = _warehouse(spark, tables_dir)
     return reports.top_disruption_types(wh.fct_disruption_daily, wh.dim_event_type, wh.dim_date, wh.cfg.build_date())
 
 
 def weather_vs_strain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven-day weather anomaly beside the strain of the chosen ports."""
     wh = _warehouse(spark, tables_dir)
     return reports.weather_vs_strain(wh.mart_port_strain_daily, wh.dim_date, wh.dim_port, wh.cfg.ports)
 
 
 def trade_value_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The default reporter's trade value per month and commodity."""
     wh = _warehouse(spark, tables_dir)
     return reports.trade_value_trend(wh.mart_trade_impact_monthly, wh.dim_country, wh.dim_commodity, wh.cfg.reporter)
 
 
 def trade_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The default reporter's monthly and yearly trade change per commodity."""
     wh = _warehouse(spark, tables_dir)
     return reports.trade_volatility(wh.mart_trade_impact_monthly, wh.dim_country, wh.dim_commodity, wh.cfg.reporter)
 
 
 def impact_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty event windows with the largest rise in strain."""
     wh = _warehouse(spark, tables_dir)
     return reports.impact_leaderboard(wh.mart_event_impact_windows, wh.dim_date, wh.dim_event_type)
 
 
 def strain_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean strain per month and port."""
     wh = _warehouse(spark, tables_dir)
     return reports.strain_heatmap(wh.mart_port_strain_daily, wh.dim_port)
 
 
 def load_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load runs, newest first."""
     return reports.load_health_report(_warehouse(spark, tables_dir).mart_load_health)
 
 
@@ -211,55 +248,68 @@ def load_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_null_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL keys in the facts."""
     return quality.check_null_keys(_warehouse(spark, tables_dir))
 
 
 def check_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows whose port or event-type key has no dimension member."""
     return quality.check_orphans(_warehouse(spark, tables_dir))
 
 
 def check_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Negative TEU, trade values and strain."""
     return quality.check_ranges(_warehouse(spark, tables_dir))
 
 
 def check_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest day or month key in each fact."""
     return quality.check_freshness(_warehouse(spark, tables_dir))
 
 
 def check_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sizes of the date, country, port and commodity dimensions."""
     return quality.check_row_counts(_warehouse(spark, tables_dir))
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULLs in every column declared not null."""
     return quality.check_not_null(_warehouse(spark, tables_dir))
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated values in the dimension columns declared unique."""
     return quality.check_unique(_warehouse(spark, tables_dir))
 
 
 def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct values outside each declared domain."""
     return quality.check_accepted_values(_warehouse(spark, tables_dir))
 
 
 def check_row_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows breaking the written row-level rules."""
     return quality.check_row_rules(_warehouse(spark, tables_dir))
 
 
 def check_grain_and_refs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated grains and broken references."""
     return quality.check_grain_and_refs(_warehouse(spark, tables_dir))
 
 
 def check_date_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days of the loaded period missing from the date dimension."""
     return quality.check_date_gaps(_warehouse(spark, tables_dir))
 
 
 def check_freshness_sla(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each source's freshness against its latency limit at the report date."""
     return quality.check_freshness_sla(_warehouse(spark, tables_dir),
                                        dt.datetime.combine(REPORT_DATE, dt.time()))
 
 
 def run_quality_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eighteen executable checks as one report."""
     return quality.run_quality_suite(_warehouse(spark, tables_dir))
 
 
@@ -267,6 +317,7 @@ def run_quality_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row of the raw port lake table."""
     return lake.scan_lake(spark, tables_dir, "port_ops")
 
 
@@ -278,10 +329,12 @@ def _input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_port_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed port responses flattened into one row per record."""
     return landed.read_port_payloads(_input(spark, tables_dir, "landed_responses"))
 
 
 def read_weather_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed weather responses unwrapped into one row per observation."""
     return landed.read_weather_payloads(_input(spark, tables_dir, "landed_responses"))
 
 
@@ -294,38 +347,47 @@ def read_trade_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_event_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code, country and tone of every line of the accepted export files."""
     return export.read_event_export(_input(spark, tables_dir, "export_lines"))
 
 
 def conform_to_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Port record fields coerced to the lake types."""
     return normalize.conform_to_schema(landed.port_records(_input(spark, tables_dir, "landed_responses")))
 
 
 def normalize_port_ops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Port records as typed lake rows stamped with the requested day."""
     return normalize.normalize_port_ops(landed.port_records(_input(spark, tables_dir, "landed_responses")))
 
 
 def normalize_trade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trade records of every landed month as typed lake rows."""
     responses = _input(spark, tables_dir, "landed_responses")
     first, last = landed.landed_month_range(responses)
     return normalize.normalize_trade(landed.trade_records_of(responses, first, last))
 
 
 def aggregate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export lines counted and their tone averaged per day, country and code."""
     return export.event_counts(export.line_groups(_input(spark, tables_dir, "export_lines")))
 
 
 def normalize_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aggregated event records typed as lake rows."""
     return normalize.normalize_events(aggregate_events(spark, tables_dir))
 
 
 def pivot_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather observations pivoted to one row per day and station."""
     return normalize.pivot_weather(landed.weather_observations(_input(spark, tables_dir, "landed_responses")))
 
 
 def flag_storms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each weather row with its storm flag recomputed."""
     return normalize.flag_storms(lake.read_table(spark, tables_dir, "weather_daily"))
 
 
 def partition_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day and month keys and partition values of each port row."""
     return lake.partition_keys(lake.read_table(spark, tables_dir, "port_ops"))
