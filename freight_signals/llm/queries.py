@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freight_signals.llm.exact_dedup import exact_duplicates
+from freight_signals.llm.exact_dedup import EXACT_DUPLICATES_SQL, exact_duplicates
 from freight_signals.llm.simhash_dedup import near_duplicates
 
+__all__ = ["EXACT_DUPLICATES_SQL", "exact_dedup", "simhash_dedup"]
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
