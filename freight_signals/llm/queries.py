@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from freight_signals.llm.common import stored
 from freight_signals.llm.exact_dedup import EXACT_DUPLICATES_SQL, exact_duplicates
+from freight_signals.llm.language_id import fit_language_model, identify_languages
+from freight_signals.llm.packing import pack_documents
+from freight_signals.llm.quality import document_statistics, fit_quality_model, score_quality
 from freight_signals.llm.simhash_dedup import near_duplicates
+from freight_signals.llm.token_counts import token_counts
 
-__all__ = ["EXACT_DUPLICATES_SQL", "exact_dedup", "simhash_dedup"]
+__all__ = ["EXACT_DUPLICATES_SQL", "count_tokens", "exact_dedup", "language_id", "pack_sequences", "quality_scores", "simhash_dedup"]
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _fold(folds: int) -> Column:
+    """Number of a document's fold, from a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
 def exact_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document of each group of identical texts stays."""
     return exact_duplicates(_table(spark, tables_dir, "documents")).drop("row_no")
@@ -22,3 +33,29 @@ def exact_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def simhash_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near_duplicates(_table(spark, tables_dir, "documents")).drop("row_no")
+
+
+def count_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of longest-match word pieces of every document."""
+    return token_counts(_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from four folds of five; the fifth is held out."""
+    documents = _table(spark, tables_dir, "documents")
+    model = fit_language_model(documents, _fold(5) != 0)
+    return identify_languages(documents.select("doc_id", "text"), model).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of every document's tokens in training sequences of several lengths."""
+    return pack_documents(count_tokens(spark, tables_dir))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that a document is of good quality, fitted and calibrated on two folds of three; one is held out."""
+    statistics = stored(document_statistics(_table(spark, tables_dir, "documents")))
+    model = fit_quality_model(statistics, _table(spark, tables_dir, "labels"), _fold(3) == 0, _fold(3) == 2)
+    return score_quality(statistics, model).select(
+        "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
