@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from freight_signals.llm.common import stored
 from freight_signals.llm.exact_dedup import EXACT_DUPLICATES_SQL, exact_duplicates
+from freight_signals.llm.hnsw import nearest_neighbours
 from freight_signals.llm.language_id import fit_language_model, identify_languages
 from freight_signals.llm.packing import pack_documents
+from freight_signals.llm.pii import KINDS, find_personal_data, span_labels
 from freight_signals.llm.quality import document_statistics, fit_quality_model, score_quality
 from freight_signals.llm.simhash_dedup import near_duplicates
 from freight_signals.llm.token_counts import token_counts
 
-__all__ = ["EXACT_DUPLICATES_SQL", "count_tokens", "exact_dedup", "language_id", "pack_sequences", "quality_scores", "simhash_dedup"]
+# Reference SQL that a job can be compared with.
+__all__ = ["EXACT_DUPLICATES_SQL"]
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -59,3 +62,15 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = fit_quality_model(statistics, _table(spark, tables_dir, "labels"), _fold(3) == 0, _fold(3) == 2)
     return score_quality(statistics, model).select(
         "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth embedding."""
+    return nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and places of personal data in every document."""
+    spans = find_personal_data(_table(spark, tables_dir, "documents"))
+    return spans.select("doc_id", *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in KINDS),
+                        F.sha2(span_labels(KINDS), 256).alias("base_sha256"), span_labels((*KINDS, "other")).alias("spans"))
