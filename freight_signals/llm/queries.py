@@ -9,6 +9,7 @@ from freight_signals.llm.common import stored
 from freight_signals.llm.exact_dedup import EXACT_DUPLICATES_SQL, exact_duplicates
 from freight_signals.llm.hnsw import nearest_neighbours
 from freight_signals.llm.language_id import fit_language_model, identify_languages
+from freight_signals.llm.merge_dropout import encode_documents
 from freight_signals.llm.packing import pack_documents
 from freight_signals.llm.pii import KINDS, find_personal_data, span_labels
 from freight_signals.llm.quality import document_statistics, fit_quality_model, score_quality
@@ -74,3 +75,8 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     spans = find_personal_data(_table(spark, tables_dir, "documents"))
     return spans.select("doc_id", *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in KINDS),
                         F.sha2(span_labels(KINDS), 256).alias("base_sha256"), span_labels((*KINDS, "other")).alias("spans"))
+
+
+def encode_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as subword pieces, cut with merge dropout."""
+    return encode_documents(_table(spark, tables_dir, "documents"))
