@@ -15,6 +15,7 @@ from freight_signals.llm.pii import KINDS, find_personal_data, span_labels
 from freight_signals.llm.quality import document_statistics, fit_quality_model, score_quality
 from freight_signals.llm.simhash_dedup import near_duplicates
 from freight_signals.llm.token_counts import token_counts
+from freight_signals.llm.wrappers import extract_main_text
 
 # Reference SQL that a job can be compared with.
 __all__ = ["EXACT_DUPLICATES_SQL"]
@@ -80,3 +81,8 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as subword pieces, cut with merge dropout."""
     return encode_documents(_table(spark, tables_dir, "documents"))
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_main_text(_table(spark, tables_dir, "pages"))
