@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -212,15 +213,16 @@ def identify_languages(documents: DataFrame, model: LanguageModel | None) -> Dat
     """Add lang_pred and lang_score to the documents, replacing columns of these names.
 
     Texts that are null or hold no letter, and all texts if there is no model,
-    get the language ``und`` and score 0.
+    get the language ``und`` and score 0.  All other columns pass through.
     """
     kept = documents.drop("lang_pred", "lang_score")
 
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch["text"].fillna("").tolist()
-            named, scores = classify(model, texts) if model and texts else ([UNDETERMINED] * len(texts), 0.0)
-            yield batch.assign(lang_pred=named, lang_score=scores)
+            texts = [text or "" for text in batch["text"].to_pylist()]
+            named, scores = classify(model, texts) if model and texts else ([UNDETERMINED] * len(texts), np.zeros(len(texts)))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(named, pa.string()), pa.array(scores, pa.float64())],
+                                             [*batch.schema.names, "lang_pred", "lang_score"])
 
     schema = kept.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("lang_score")).schema
-    return kept.mapInPandas(label, schema)
+    return kept.mapInArrow(label, schema)

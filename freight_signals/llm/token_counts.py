@@ -19,12 +19,10 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freight_signals.llm.common import text_or_empty
-
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 END = 10
 WHITE_SPACE = frozenset(b" \t\n\x0b\x0c\r")
@@ -130,7 +128,7 @@ def token_counts(documents: DataFrame, vocabulary_path: str | None = None) -> Da
     """Add n_tokens, the number of longest-match pieces of each whole text, replacing a column of this name.
 
     Words are separated by ASCII white space and matched with a space in front.
-    Null and empty texts have no tokens.  The vocabulary file is read on the
+    Null and empty texts have no tokens, and all other columns pass through.  The vocabulary file is read on the
     driver and travels with the tasks; it defaults to VOCABULARY_FILE in the
     folder that the environment variable TOKENIZER_DIR names.
     """
@@ -138,10 +136,10 @@ def token_counts(documents: DataFrame, vocabulary_path: str | None = None) -> Da
     packed = b"\n".join(map(base64.b64encode, read_vocabulary(path)))
     kept = documents.drop("n_tokens")
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _counter(packed)
         for batch in batches:
-            yield batch.assign(n_tokens=list(map(counter.count, batch.pop("_counted"))))
+            counts = pa.array([counter.count(text or "") for text in batch["text"].to_pylist()], pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, counts], [*batch.schema.names, "n_tokens"])
 
-    schema = kept.select("*", F.lit(0).cast("long").alias("n_tokens")).schema
-    return kept.withColumn("_counted", text_or_empty()).mapInPandas(count, schema)
+    return kept.mapInArrow(count, kept.select("*", F.lit(0).cast("long").alias("n_tokens")).schema)
