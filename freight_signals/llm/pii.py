@@ -96,7 +96,8 @@ def find_spans(rows: DataFrame) -> DataFrame:
 
 
 def _character_class(char: Column) -> Column:
-    return (F.when(char == "", 0).when(char.rlike(r"\s"), 1).when(char.rlike(r"\p{L}"), 2).when(char.rlike("[0-9]"), 3)
+    # A plus sign counts as space, so that numbers with and without it look alike.
+    return (F.when(char == "", 0).when(char.rlike(r"[\s+]"), 1).when(char.rlike(r"\p{L}"), 2).when(char.rlike("[0-9]"), 3)
             .when(char.rlike("[.,;:!?]"), 4).otherwise(5))
 
 
