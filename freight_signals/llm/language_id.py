@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freight_signals.llm.common import text_or_empty
@@ -27,6 +27,7 @@ HIDDEN = 8
 # Bounds of the training sample.
 DOCUMENTS_PER_LANGUAGE = 1000
 WINDOWS_PER_DOCUMENT = 4
+HASH_VALUES = 1_000_000_000
 TRAINING_STEPS = 300
 WINDOWS_AT_ONCE = 1024
 # Bytes of ASCII letters and of all characters beyond ASCII.
@@ -177,14 +178,17 @@ def classify(model: LanguageModel, texts: list[str]) -> tuple[list[str], np.ndar
 def fit_language_model(documents: DataFrame, usable: Column) -> LanguageModel | None:
     """Train on documents with a language for which ``usable`` holds.
 
-    Takes at most DOCUMENTS_PER_LANGUAGE documents of each language, chosen by
-    a hash of doc_id, and WINDOWS_PER_DOCUMENT windows from all over each text.
+    Takes about DOCUMENTS_PER_LANGUAGE documents of each language (all, if it
+    has fewer), chosen by a hash of doc_id, and WINDOWS_PER_DOCUMENT windows
+    from all over each text.
     Returns None if there is nothing to learn from.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (documents.where(usable & F.col("lang").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "lang")
-              .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= DOCUMENTS_PER_LANGUAGE)
-              .select("doc_id", F.col("lang").alias("language")))
+    labelled = documents.where(usable & F.col("lang").isNotNull() & F.col("doc_id").isNotNull()).select(
+        "doc_id", F.col("lang").alias("language"))
+    # One row per language; each language's share of hash values follows its number of documents.
+    sizes = labelled.groupBy("language").count()
+    share = F.lit(DOCUMENTS_PER_LANGUAGE * HASH_VALUES) / F.col("count")
+    chosen = labelled.join(F.broadcast(sizes), "language").where(F.pmod(F.xxhash64("doc_id"), F.lit(HASH_VALUES)) < share).drop("count")
 
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -193,7 +197,7 @@ def fit_language_model(documents: DataFrame, usable: Column) -> LanguageModel |
                 picked = np.random.default_rng(abs(doc_id)).permutation(len(windows))[:WINDOWS_PER_DOCUMENT]
                 yield pd.DataFrame({"language": language, "text": [windows[i].tobytes() for i in picked]})
 
-    # At most DOCUMENTS_PER_LANGUAGE small rows for each language are broadcast.
+    # About DOCUMENTS_PER_LANGUAGE small rows for each language are broadcast.
     rows = (documents.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
             .select(F.col("doc_id").cast("long"), "language", "text")
             .mapInPandas(sample, "language string, text binary").toPandas())
