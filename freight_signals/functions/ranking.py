@@ -2,11 +2,11 @@
 
 A plain ``row_number()`` over an unpartitioned window sends every member to
 one task.  Here the members are range-partitioned and sorted by the order
-columns, each row takes its position inside its partition, and a table with
-one row per partition (its size is the partition count, whatever the data
-size) supplies each partition's offset.  The range exchange is the same
-subtree in both branches, so Spark computes it once and both read the same
-partitioning.
+columns, and each row notes its partition and its position there.  These rows
+are stored before they are used twice: for a table with one row per partition
+(its size is the partition count, whatever the data size) that supplies each
+partition's offset, and for the numbering itself.  Both therefore see the same
+partitions, however Spark plans the rest.
 """
 
 from __future__ import annotations
@@ -16,20 +16,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from freight_signals.session import checkpoint_root
+
 
 def number_members(members: DataFrame, order: Sequence[Column], key_name: str) -> DataFrame:
     """Add ``key_name`` (bigint), the rank of each row under ``order``.
 
     Rows must be distinct under ``order`` for the numbering to be unique.
     """
-    ordered = members.orderBy(*order)
-    ordered = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
+    checkpoint_root(members.sparkSession)
+    ordered = members.orderBy(*order).withColumn("_part", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    )
-    if members.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        # Without exchange reuse each branch would sample its own range bounds;
-        # a reliable checkpoint fixes one partitioning for both.
-        ordered = ordered.checkpoint(eager=True)
+    ).checkpoint(eager=True)
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",
