@@ -43,6 +43,22 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return values
 
 
+def move_partitions(spark: SparkSession, source: str, target: str, column: str) -> None:
+    """Move the data files of each ``column=value`` folder under ``source`` to the same folder under ``target``."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path
+    fs = path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for folder in fs.listStatus(path(source)):
+        name = folder.getPath().getName()
+        if not name.startswith(f"{column}="):
+            continue
+        fs.mkdirs(path(f"{target}/{name}"))
+        for file in fs.listStatus(folder.getPath()):
+            moved = path(f"{target}/{name}/{file.getPath().getName()}")
+            if not fs.rename(file.getPath(), moved):
+                raise OSError(f"could not move {file.getPath()} to {moved}")
+
+
 def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Location of a table under ``root``: the single file if present, else the folder."""
     base = root.rstrip("/")

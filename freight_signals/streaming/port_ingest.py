@@ -1,11 +1,13 @@
 """Continuous port load: landed responses read as a stream into the day-partitioned port lake.
 
 The query is stateless (parse, unnest, coerce), so every micro-batch
-distributes like the batch job.  Records go to Spark's Parquet file sink,
-partitioned by day, whose commit log makes each micro-batch land exactly
-once across stops and restarts; a response that arrives late for a day that
-is already written is appended to that day.  Failed responses go to a second
-file sink, so they can be counted per day at any time.
+distributes like the batch job.  A micro-batch is first written to a staging
+folder of its own and then moved, file by file, into the lake's day folders,
+where batch loads and every other reader see it as ordinary files.  A batch
+that is repeated after a failure finds its complete staging folder and moves
+only what is left there, so each response lands exactly once.  A response that
+arrives late for a day that is already written is appended to that day.  Failed
+responses go to a file sink, so they can be counted per day at any time.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from freight_signals.functions.keys import day_partition
 from freight_signals.operators.normalize import normalize_port_ops
 from freight_signals.schemas import LANDED_RESPONSES, PORT_OPS
+from freight_signals.sources.lake import move_partitions, path_exists
 from freight_signals.sources.landed import failed_responses, port_records
 
 
@@ -51,9 +54,16 @@ def start_port_stream(spark: SparkSession, landing: str, lake_path: str, failure
     responses = reader.parquet(landing)
     rows = normalize_port_ops(port_records(responses)).select(*PORT_OPS.fieldNames())
     rows = rows.withColumn("dt", day_partition(F.col("date")))
+    staging = f"{checkpoint}/staged"
+
+    def add_to_lake(batch: DataFrame, batch_id: int) -> None:
+        staged = f"{staging}/{batch_id}"
+        if not path_exists(spark, f"{staged}/_SUCCESS"):
+            batch.write.mode("overwrite").partitionBy("dt").parquet(staged)
+        move_partitions(spark, staged, lake_path, "dt")
+
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
-    records = (rows.writeStream.format("parquet").partitionBy("dt").outputMode("append")
-               .option("checkpointLocation", f"{checkpoint}/records").option("path", lake_path)
+    records = (rows.writeStream.foreachBatch(add_to_lake).option("checkpointLocation", f"{checkpoint}/records")
                .trigger(**trigger).start())
     failed = (failed_responses(responses, "port_ops").writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", f"{checkpoint}/failures").option("path", failures_path)
@@ -62,7 +72,9 @@ def start_port_stream(spark: SparkSession, landing: str, lake_path: str, failure
 
 
 def read_port_lake(spark: SparkSession, lake_path: str) -> DataFrame:
-    """The port rows the stream has committed."""
+    """All port rows of the lake, from streams and batch loads."""
+    if not path_exists(spark, lake_path):
+        return spark.createDataFrame([], PORT_OPS)
     return spark.read.schema(PORT_OPS).parquet(lake_path).select(*PORT_OPS.fieldNames())
 
 
