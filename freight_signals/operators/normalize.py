@@ -74,7 +74,7 @@ def normalize_trade(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     r = F.col("record_v")
     year = _integer_valued(field(r, "refYear"))
     month = _integer_valued(field(r, "refMonth"))
-    period = F.coalesce(year * 100 + month, _integer_valued(field(r, "period")))
+    period = F.coalesce(F.try_add(F.try_multiply(year, F.lit(100)), month), _integer_valued(field(r, "period")))
     flow = as_string(field(r, "flowCode"))
 
     def measure(name: str) -> Column:

@@ -62,9 +62,3 @@ def window_sums(targets: DataFrame, windows: Sequence[RangeWindow], mode: str) -
     contributions = reduce(DataFrame.unionByName, parts).groupBy("date_key").agg(
         *[F.sum(o).alias(o) for o in outputs])
     return targets.join(contributions, "date_key", "left")
-
-
-def window_aggregate(signal: DataFrame, targets: DataFrame, lo: int, hi: int, mode: str,
-                     sums: dict[str, str]) -> DataFrame:
-    """One window: for each target ``date_key`` k, sums over signal days in ``[k + lo, k + hi]``."""
-    return window_sums(targets, [RangeWindow(signal, lo, hi, sums)], mode)

@@ -22,7 +22,7 @@ from freight_signals.config import StrainConfig
 from freight_signals.functions.keys import day_partition, month_partition
 from freight_signals.operators import normalize
 from freight_signals.plans.warehouse import Warehouse
-from freight_signals.schemas import EVENT_DAILY, PORT_OPS, TRADE_RECORDS, WEATHER_DAILY
+from freight_signals.schemas import EVENT_DAILY, PORT_OPS, WEATHER_DAILY
 from freight_signals.session import checkpoint_root
 from freight_signals.sources import export, landed
 from freight_signals.sources.sinks import load_status, write_manifest, write_partitions
@@ -107,10 +107,9 @@ def ingest_trade(spark: SparkSession, responses: DataFrame, lake_root: str, firs
     first_month = first_month.replace(day=1)
     last_month = (last_month or first_month).replace(day=1)
     records = landed.trade_records_of(responses, first_month, last_month, reporters)
-    batch = normalize.normalize_trade(records, keep=("request_date",))
-    written = write_partitions(batch, _table(lake_root, "trade_records"), month_partition(F.col("request_date")),
-                               "month", overwrite)
-    written.rows = written.rows.select(*TRADE_RECORDS.fieldNames())
+    batch = normalize.normalize_trade(records, keep=("request_date",)).withColumn(
+        "month", month_partition(F.col("request_date"))).drop("request_date")
+    written = write_partitions(batch, _table(lake_root, "trade_records"), F.col("month"), "month", overwrite)
     selected = landed.selected_trade_responses(responses, first_month, last_month, reporters)
     failed, total = _response_counts(selected, ~F.col("ok"))
     return _record(spark, lake_root, "comtrade", written, failed, total, started_at, now)

@@ -137,10 +137,10 @@ def read_event_export(lines: DataFrame, first: dt.date | None = None, last: dt.d
     country_iso3 is the text as given, NULL when blank or absent.  avg_tone is
     the decimal value, NULL when blank, absent, 'nan' or not a number.
     """
-    split = _split(_in_range(lines, first, last))
+    fields = _split(_in_range(lines, first, last)).select(
+        "file_name", "file_date", "line_no", *_fields_of(code_field, tone_field, country_field))
     accepted = file_widths(lines, first, last).where(F.col("widest_line") >= min_fields).select("file_name")
-    rows = split.join(accepted, "file_name", "left_semi")
-    return rows.select("file_name", "file_date", "line_no", *_fields_of(code_field, tone_field, country_field))
+    return fields.join(accepted, "file_name", "left_semi")
 
 
 def line_groups(lines: DataFrame, first: dt.date | None = None, last: dt.date | None = None,

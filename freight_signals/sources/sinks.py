@@ -23,10 +23,6 @@ from freight_signals.session import checkpoint_root
 from freight_signals.sources.lake import partition_values
 
 
-# Most partition values the write-once check broadcasts.
-BROADCAST_PARTITION_LIMIT = 200_000
-
-
 @dataclass
 class WriteResult:
     """Rows actually written, their count and the latest partition value written."""
@@ -43,6 +39,7 @@ def write_partitions(batch: DataFrame, path: str, partition_value: Column, colum
     Write-once: a partition already in the lake keeps its rows and the
     batch's rows for it are skipped.  ``overwrite``: each partition in the
     batch holds exactly the batch's rows afterwards; others are untouched.
+    The partition value is not among the returned columns.
     Rows are never merged or deduplicated.  An empty batch creates nothing.
     """
     spark = batch.sparkSession
@@ -51,12 +48,9 @@ def write_partitions(batch: DataFrame, path: str, partition_value: Column, colum
     if not overwrite:
         values = partition_values(spark, path, column)
         present = spark.createDataFrame([(v,) for v in values], f"{column} string")
-        # One row per day or month folder: a few thousand for decades of days.
-        # Broadcast it while it stays small; beyond that let the planner choose.
-        if len(values) <= BROADCAST_PARTITION_LIMIT:
-            present = F.broadcast(present)
         staged = staged.join(present, column, "left_anti")
-    staged = staged.select(*batch.columns, column).checkpoint(eager=True)
+    kept = [name for name in batch.columns if name != column]
+    staged = staged.select(*kept, column).checkpoint(eager=True)
     summary = staged.agg(F.count(F.lit(1)).alias("n"), F.max(column).alias("latest")).first()
     if summary["n"]:
         # Rebalancing on the partition value clusters each day's rows into few
@@ -67,7 +61,7 @@ def write_partitions(batch: DataFrame, path: str, partition_value: Column, colum
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
         else:
             writer.mode("append").parquet(path)
-    return WriteResult(staged.select(*batch.columns), int(summary["n"]), summary["latest"])
+    return WriteResult(staged.select(*kept), int(summary["n"]), summary["latest"])
 
 
 def manifest_row(spark: SparkSession, source_name: str, status: str, last_partition: str | None, rows_loaded: int,
@@ -81,12 +75,6 @@ def manifest_row(spark: SparkSession, source_name: str, status: str, last_partit
         LOAD_MANIFESTS)
 
 
-def replace_manifest_entry(existing: DataFrame, row: DataFrame) -> DataFrame:
-    """All existing manifest rows except those of the new row's (run_date, source_name), plus the new row."""
-    key = row.select("run_date", "source_name")
-    return existing.join(key, ["run_date", "source_name"], "left_anti").select(*LOAD_MANIFESTS.fieldNames()).unionByName(row)
-
-
 def write_manifest(spark: SparkSession, path: str, source_name: str, status: str, last_partition: str | None,
                    rows_loaded: int, error_count: int = 0, started_at: dt.datetime | None = None,
                    now: dt.datetime | None = None) -> DataFrame:
