@@ -3,22 +3,25 @@
 Each function takes a session and the folder that holds the raw lake tables
 and landed inputs (``<folder>/<table>.parquet`` or ``<folder>/<table>/``),
 builds what it names with the default parameters, and returns a DataFrame.
-Models that the warehouse publishes as tables are written to a fresh folder
-under the session's checkpoint folder, replacing any previous build there,
-and read back.
+Models that the warehouse publishes as tables are written to one folder per
+lake under the session's checkpoint folder, replacing the previous build there,
+and read back.  Reports limit the raw tables to the days, ports or reporter that
+they show, so the limits reach the scans.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freight_signals.config import StrainConfig
 from freight_signals.operators import normalize, quality
 from freight_signals.plans import reports
 from freight_signals.plans.warehouse import Warehouse
-from freight_signals.session import work_folder
+from freight_signals.session import checkpoint_root, work_folder
 from freight_signals.sources import export, lake, landed
 
 # Report and build date of the jobs below.
@@ -30,9 +33,10 @@ def _warehouse(spark: SparkSession, tables_dir: str, **overrides) -> Warehouse:
     return Warehouse.from_lake(spark, tables_dir, cfg)
 
 
-def _published(wh: Warehouse, name: str) -> DataFrame:
-    """Write one model as a table (overwriting the previous build) and read it back."""
-    path = wh.publish(work_folder(wh.spark, "warehouse"), [name])[name]
+def _published(wh: Warehouse, name: str, tables_dir: str) -> DataFrame:
+    """Write one model as a table, replacing the previous build over the same lake, and read it back."""
+    lake_id = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    path = wh.publish(f"{checkpoint_root(wh.spark).rstrip('/')}/warehouse-{lake_id}", [name])[name]
     return wh.spark.read.parquet(path)
 
 
@@ -133,7 +137,7 @@ def strain_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mart_port_strain_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily port strain mart, published as a table and read back."""
-    return _published(_warehouse(spark, tables_dir), "mart_port_strain_daily")
+    return _published(_warehouse(spark, tables_dir), "mart_port_strain_daily", tables_dir)
 
 
 def mart_port_strain_daily_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,7 +162,7 @@ def monthly_context(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mart_trade_impact_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trade growth beside its month's strain and disruption, published and read back."""
-    return _published(_warehouse(spark, tables_dir), "mart_trade_impact_monthly")
+    return _published(_warehouse(spark, tables_dir), "mart_trade_impact_monthly", tables_dir)
 
 
 def mart_event_impact_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,7 +177,7 @@ def mart_event_impact_windows_calendar(spark: SparkSession, tables_dir: str) ->
 
 def mart_load_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every load manifest row stamped with the build date, published and read back."""
-    return _published(_warehouse(spark, tables_dir), "mart_load_health")
+    return _published(_warehouse(spark, tables_dir), "mart_load_health", tables_dir)
 
 
 # reports
@@ -181,19 +185,19 @@ def mart_load_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def strain_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily strain index of the chosen ports."""
-    wh = _warehouse(spark, tables_dir)
+    wh = _warehouse(spark, tables_dir).for_ports()
     return reports.strain_series(wh.mart_port_strain_daily, wh.dim_date, wh.dim_port, wh.cfg.ports)
 
 
 def bucket_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Port days per strain bucket since 30 days before the report date."""
-    wh = _warehouse(spark, tables_dir)
+    wh = _warehouse(spark, tables_dir).since(30)
     return reports.bucket_distribution(wh.mart_port_strain_daily, wh.dim_date, wh.cfg.build_date())
 
 
 def strain_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dwell, wait and truck-turn components of the chosen ports by date."""
-    wh = _warehouse(spark, tables_dir)
+    wh = _warehouse(spark, tables_dir).for_ports()
     return reports.strain_components(wh.mart_port_strain_daily, wh.dim_date, wh.dim_port, wh.cfg.ports)
 
 
@@ -205,26 +209,26 @@ def disruption_vs_strain(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_disruption_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten event types with the most disruption since 90 days before the report date."""
-    wh = _warehouse(spark, tables_dir)
+    wh = _warehouse(spark, tables_dir).since(90)
     return reports.top_disruption_types(wh.fct_disruption_daily, wh.dim_event_type, wh.dim_date, wh.cfg.build_date())
 
 
 def weather_vs_strain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seven-day weather anomaly beside the strain of the chosen ports."""
-    wh = _warehouse(spark, tables_dir)
+    wh = _warehouse(spark, tables_dir).for_ports()
     return reports.weather_vs_strain(wh.mart_port_strain_daily, wh.dim_date, wh.dim_port, wh.cfg.ports)
 
 
 def trade_value_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The default reporter's trade value per month and commodity."""
-    wh = _warehouse(spark, tables_dir)
-    return reports.trade_value_trend(wh.mart_trade_impact_monthly, wh.dim_country, wh.dim_commodity, wh.cfg.reporter)
+    wh = _warehouse(spark, tables_dir).for_reporter()
+    return reports.trade_value_trend(wh.trade_growth, wh.dim_country, wh.dim_commodity, wh.cfg.reporter)
 
 
 def trade_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The default reporter's monthly and yearly trade change per commodity."""
-    wh = _warehouse(spark, tables_dir)
-    return reports.trade_volatility(wh.mart_trade_impact_monthly, wh.dim_country, wh.dim_commodity, wh.cfg.reporter)
+    wh = _warehouse(spark, tables_dir).for_reporter()
+    return reports.trade_volatility(wh.trade_growth, wh.dim_country, wh.dim_commodity, wh.cfg.reporter)
 
 
 def impact_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -239,6 +243,17 @@ def strain_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.strain_heatmap(wh.mart_port_strain_daily, wh.dim_port)
 
 
+def port_strain_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean strain and share of critical days per ISO week and port."""
+    wh = _warehouse(spark, tables_dir)
+    return reports.port_strain_rollup(wh.mart_port_strain_daily, wh.dim_port)
+
+
+def publish_sql_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All eighteen models published for SQL users, with their row counts."""
+    return _warehouse(spark, tables_dir).publish_sql(work_folder(spark, "sql-models"))
+
+
 def load_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load runs, newest first."""
     return reports.load_health_report(_warehouse(spark, tables_dir).mart_load_health)
@@ -328,27 +343,41 @@ def _input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return lake.read_table(spark, tables_dir, name)
 
 
+def _reported(problems: DataFrame, view: str) -> None:
+    """Count problems now and keep the counts as a view, so that a reader can judge what the result lacks."""
+    checkpoint_root(problems.sparkSession)
+    problems.checkpoint(eager=True).createOrReplaceTempView(view)
+
+
 def read_port_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed port responses flattened into one row per record."""
-    return landed.read_port_payloads(_input(spark, tables_dir, "landed_responses"))
+    """Landed port responses flattened into one row per record; failures per day in the view failed_port_responses."""
+    responses = _input(spark, tables_dir, "landed_responses")
+    _reported(landed.failed_counts_by_day(responses, "port_ops"), "failed_port_responses")
+    return landed.read_port_payloads(responses)
 
 
 def read_weather_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed weather responses unwrapped into one row per observation."""
-    return landed.read_weather_payloads(_input(spark, tables_dir, "landed_responses"))
+    """Landed weather responses unwrapped into one row per observation; failures per day in the view failed_weather_responses."""
+    responses = _input(spark, tables_dir, "landed_responses")
+    _reported(landed.failed_counts_by_day(responses, "noaa", must_be_object=True), "failed_weather_responses")
+    return landed.read_weather_payloads(responses)
 
 
 def read_trade_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trade records of every landed month for the default reporter."""
+    """Trade records of every landed month for the default reporter; failures per month in the view failed_trade_responses."""
     responses = _input(spark, tables_dir, "landed_responses")
     first, last = landed.landed_month_range(responses)
+    _reported(landed.failed_trade_responses(responses, first, last).groupBy("request_date").agg(
+        F.count(F.lit(1)).alias("failed_responses")), "failed_trade_responses")
     return landed.trade_records_of(responses, first, last).select(
         "response_id", "reporter_m49", "flow_code", "position", "record")
 
 
 def read_event_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Code, country and tone of every line of the accepted export files."""
-    return export.read_event_export(_input(spark, tables_dir, "export_lines"))
+    """Code, country and tone of every line of the accepted export files; the others are in the view rejected_export_files."""
+    lines = _input(spark, tables_dir, "export_lines")
+    _reported(export.rejected_files(lines), "rejected_export_files")
+    return export.read_event_export(lines)
 
 
 def conform_to_schema(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freight_signals.functions.keys import key_to_date
+
 
 def _on_spine(mart: DataFrame, dim_date: DataFrame, key: str = "date_key") -> DataFrame:
     """Rows whose day key is in the date dimension, with the real date added."""
@@ -79,8 +81,7 @@ def weather_vs_strain(mart: DataFrame, dim_date: DataFrame, dim_port: DataFrame,
     return rows.select("date", "port_name", "weather_anomaly_7d", "strain_index").orderBy("date", "port_name")
 
 
-def _reporter_rows(mart_trade: DataFrame, dim_country: DataFrame, dim_commodity: DataFrame, reporter: str,
-                   include_hs_code: bool) -> DataFrame:
+def _reporter_rows(mart_trade: DataFrame, dim_country: DataFrame, dim_commodity: DataFrame, reporter: str) -> DataFrame:
     chosen = dim_country.where(F.col("iso3") == reporter).select(F.col("country_key").alias("reporter_country_key"))
     rows = mart_trade.join(chosen, "reporter_country_key", "left_semi")
     return rows.join(dim_commodity.select("commodity_key", "commodity_name", "hs_code"), "commodity_key", "left")
@@ -89,7 +90,7 @@ def _reporter_rows(mart_trade: DataFrame, dim_country: DataFrame, dim_commodity:
 def trade_value_trend(mart_trade: DataFrame, dim_country: DataFrame, dim_commodity: DataFrame,
                       reporter: str = "USA", include_hs_code: bool = False) -> DataFrame:
     """One reporter's trade value per month and commodity."""
-    rows = _reporter_rows(mart_trade, dim_country, dim_commodity, reporter, include_hs_code)
+    rows = _reporter_rows(mart_trade, dim_country, dim_commodity, reporter)
     cols = ["month_key", "commodity_name"] + (["hs_code"] if include_hs_code else []) + ["trade_value_usd"]
     return rows.select(*cols).orderBy("month_key")
 
@@ -97,7 +98,7 @@ def trade_value_trend(mart_trade: DataFrame, dim_country: DataFrame, dim_commodi
 def trade_volatility(mart_trade: DataFrame, dim_country: DataFrame, dim_commodity: DataFrame,
                      reporter: str = "USA", include_hs_code: bool = False) -> DataFrame:
     """One reporter's month-over-month and year-over-year change per month and commodity."""
-    rows = _reporter_rows(mart_trade, dim_country, dim_commodity, reporter, include_hs_code)
+    rows = _reporter_rows(mart_trade, dim_country, dim_commodity, reporter)
     cols = (["month_key", "commodity_name"] + (["hs_code"] if include_hs_code else [])
             + ["trade_value_mom_pct", "trade_value_yoy_pct"])
     return rows.select(*cols).orderBy("month_key")
@@ -122,6 +123,20 @@ def strain_heatmap(mart: DataFrame, dim_port: DataFrame) -> DataFrame:
             .orderBy("month_key", F.col("port_name").asc_nulls_last()))
 
 
+def port_strain_rollup(mart: DataFrame, dim_port: DataFrame) -> DataFrame:
+    """Port days, mean strain index and share of critical days per ISO week and port name.
+
+    Weeks belong to the ISO 8601 week-numbering year, so they run across year ends.
+    """
+    day = key_to_date(F.col("date_key"))
+    rows = mart.join(dim_port.select("port_key", "port_name"), "port_key").select(
+        F.extract(F.lit("YEAROFWEEK"), day).cast("int").alias("iso_year"), F.weekofyear(day).alias("iso_week"), "port_name",
+        "strain_index", "strain_bucket")
+    return rows.groupBy("iso_year", "iso_week", "port_name").agg(
+        F.count(F.lit(1)).alias("port_days"), F.avg("strain_index").alias("avg_strain_index"),
+        F.avg(F.coalesce(F.col("strain_bucket") == "critical", F.lit(False)).cast("int")).alias("critical_share"))
+
+
 def load_health_report(mart_health: DataFrame) -> DataFrame:
     """Load runs, newest first, then by source."""
     return (mart_health.select("run_date", "source_name", "status", "latency_hours", "rows_loaded", "error_count")

@@ -14,9 +14,13 @@ scans every raw table once.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freight_signals.config import StrainConfig
 from freight_signals.operators import dims, facts, marts, staging
@@ -55,9 +59,25 @@ class Warehouse:
         return cls(spark, *(read_table(spark, root, name) for name in
                             ("port_ops", "trade_records", "event_daily", "weather_daily", "load_manifests")), cfg=cfg)
 
-    def with_config(self, cfg: StrainConfig) -> Warehouse:
-        """The same raw inputs under another configuration (nothing is shared)."""
-        return Warehouse(self.spark, **self.raw, cfg=cfg)
+    def _limited(self, **limits: Column) -> Warehouse:
+        """The same build over only the raw rows that fulfil each table's condition."""
+        raw = {name: rows.where(limits[name]) if name in limits else rows for name, rows in self.raw.items()}
+        return Warehouse(self.spark, **raw, cfg=self.cfg)
+
+    def since(self, days: int) -> Warehouse:
+        """A build for the days from ``days`` before the report date on, with the raw days that their trailing windows reach."""
+        first = self.cfg.build_date() - dt.timedelta(days=days)
+        before = dt.timedelta(days=max(self.cfg.disruption_days, self.cfg.weather_days))
+        recent, reached = F.col("date") >= F.lit(first), F.col("date") >= F.lit(first - before)
+        return self._limited(port_ops=recent, event_daily=reached, weather_daily=reached)
+
+    def for_ports(self) -> Warehouse:
+        """A build for the configured ports only; the signals they share come from all events and weather."""
+        return self._limited(port_ops=F.col("port_name").isin(*self.cfg.ports))
+
+    def for_reporter(self) -> Warehouse:
+        """A build for the trade of the configured reporter only."""
+        return self._limited(trade_records=F.col("reporter_iso3") == self.cfg.reporter, event_daily=F.lit(False))
 
     def model(self, name: str) -> DataFrame:
         if name not in self._models:
@@ -100,6 +120,24 @@ class Warehouse:
             paths[name] = path
         return paths
 
+    def publish_sql(self, out_root: str) -> DataFrame:
+        """Publish all models under their names for SQL: staging models as views, the others as tables.
+
+        The tables are written to a new folder under ``out_root``.  Only when
+        all are complete do the names switch to them, so a build that fails
+        leaves the previous one readable.  Returns model_name, kind and
+        row_count of every model.
+        """
+        paths = self.publish(f"{out_root.rstrip('/')}/build-{uuid.uuid4().hex[:12]}")
+        for name in STAGING:
+            self.model(name).createOrReplaceTempView(name)
+        for name, path in paths.items():
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.spark.catalog.createTable(name, path, source="parquet")
+        counts = [self.spark.table(name).agg(F.lit(name).alias("model_name"), F.lit("view" if name in STAGING else "table").alias("kind"),
+                                             F.count(F.lit(1)).alias("row_count")) for name in MODELS]
+        return reduce(DataFrame.unionByName, counts)
+
     # staging
     def _build_stg_port_ops_daily(self) -> DataFrame:
         return staging.stg_port_ops_daily(self.raw["port_ops"])
