@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from freight_signals.config import StrainConfig
 from freight_signals.operators import normalize, quality
-from freight_signals.plans import reports
+from freight_signals.plans import reports, studies
 from freight_signals.plans.warehouse import Warehouse
 from freight_signals.session import checkpoint_root, work_folder
 from freight_signals.sources import export, lake, landed
@@ -259,6 +259,31 @@ def load_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.load_health_report(_warehouse(spark, tables_dir).mart_load_health)
 
 
+# studies
+
+
+def trade_mirror_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Imports that countries report against the exports that their partners report."""
+    return studies.trade_mirror_gaps(lake.read_table(spark, tables_dir, "trade_records"))
+
+
+def import_disruption_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly each country's imports depend on partners hit by disruption."""
+    wh = _warehouse(spark, tables_dir)
+    return studies.import_disruption_exposure(wh.raw["trade_records"], wh.event_day_groups)
+
+
+def weather_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How unusual each station day's weather is for the station and the season."""
+    return studies.weather_departures(lake.read_table(spark, tables_dir, "weather_daily"))
+
+
+def disruption_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of each port's congestion with disruption up to 14 days earlier."""
+    wh = _warehouse(spark, tables_dir)
+    return studies.disruption_lag_profile(wh.port_day_groups, wh.daily_disruption)
+
+
 # quality
 
 
