@@ -88,8 +88,9 @@ def _spread(vectors: np.ndarray, candidates: np.ndarray, near: np.ndarray, most:
     for i in range(candidates.shape[1]):
         crowded = (chosen & (between[:, i] > near[:, i, None])).any(axis=1)
         chosen[:, i] = ~crowded & (near[:, i] > -np.inf) & (chosen.sum(axis=1) < most)
+    # Places left over go to the nearest of the others, which keeps every node within reach.
     picked = np.argsort(~chosen, axis=1, kind="stable")[:, :most]
-    return np.where(np.take_along_axis(chosen, picked, 1), np.take_along_axis(candidates, picked, 1), -1)
+    return np.where(np.take_along_axis(near, picked, 1) > -np.inf, np.take_along_axis(candidates, picked, 1), -1)
 
 
 def _link(graph: Graph, links: np.ndarray, new: np.ndarray, candidates: np.ndarray, near: np.ndarray) -> None:
@@ -228,7 +229,8 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, nearest: int = 2
     index = stored(build_index(vectors, nearest))
     queries = vectors.where("asks").select(F.col("vec_id").alias("query_id"), "vector", "dims").dropDuplicates(["query_id", "dims"])
     blocks = max(1, -(-queries.count() // QUERY_BLOCK))
-    places = index.select("dims", "shard")
+    # New names, as the graphs themselves meet these rows again below.
+    places = index.select(F.col("dims").alias("dims"), F.col("shard").alias("shard"))
     asked = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks))).join(places, "dims")
     graphs = index.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
 

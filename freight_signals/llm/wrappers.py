@@ -57,19 +57,26 @@ class Element:
     repeated: bool = False
 
 
-def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
-    """The blocks of text in page order, each with the path of block elements around it.
+@dataclass
+class Block:
+    """A block of text, the keys of the block elements around it, and where in the page each of these begins."""
 
-    An empty text is given for each element without text of its own.
-    """
-    path: list[tuple[str, str]] = []
+    path: tuple[str, ...]
+    begins: tuple[int, ...]
+    text: str
+
+
+def text_blocks(page: str) -> Iterator[Block]:
+    """The blocks of text in page order."""
+    path: list[tuple[str, str, int]] = []
     pieces: list[str] = []
     at = 0
 
-    def block() -> tuple[tuple[str, ...], str]:
+    def block() -> Iterator[Block]:
         text = " ".join("".join(pieces).split())
         pieces.clear()
-        return tuple(key for _, key in path), text
+        if text:
+            yield Block(tuple(key for _, key, _ in path), tuple(begin for _, _, begin in path), text)
 
     for token in TOKEN.finditer(page):
         if token.start() > at:
@@ -80,35 +87,36 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
             pieces.append(" ")
         if not name or name in INLINE or (name in VOID and name != "hr"):
             continue
-        yield block()
+        yield from block()
         if token["end"]:
-            open_ = [n for n, _ in path]
+            open_ = [n for n, _, _ in path]
             if name in open_:
                 del path[len(open_) - 1 - open_[::-1].index(name):]
         elif name not in VOID:
             if path and path[-1][0] in SELF_ENDING.get(name, ()) or path and path[-1][0] == "p":
                 path.pop()
             names = " ".join(filter(None, (part for found in NAMES.findall(token["attributes"]) for part in found)))
-            path.append((name, f"{name} {names}".strip()))
+            path.append((name, f"{name} {names}".strip(), token.start()))
     pieces.append(html.unescape(page[at:]))
-    yield block()
+    yield from block()
 
 
 def page_tree(page: str) -> Element:
     """The page as nested elements, repeated groups already folded."""
     root = Element("")
-    open_: list[Element] = [root]
-    for path, text in text_blocks(page):
+    open_: list[tuple[int, Element]] = [(-1, root)]
+    for block in text_blocks(page):
         shared = 0
-        while shared < min(len(path), len(open_) - 1) and open_[shared + 1].key == path[shared] and (text or shared + 1 < len(path)):
+        while shared < min(len(block.begins), len(open_) - 1) and open_[shared + 1][0] == block.begins[shared]:
             shared += 1
         del open_[shared + 1:]
-        for key in path[shared:]:
-            open_[-1].children.append(Element(key))
-            open_.append(open_[-1].children[-1])
-        if text:
-            open_[-1].varies |= bool(open_[-1].text) and open_[-1].text != text
-            open_[-1].text = text
+        for key, begin in zip(block.path[shared:], block.begins[shared:], strict=True):
+            element = Element(key)
+            open_[-1][1].children.append(element)
+            open_.append((begin, element))
+        place = open_[-1][1]
+        place.varies |= bool(place.text) and place.text != block.text
+        place.text = block.text
     return _folded(root)
 
 
@@ -190,12 +198,13 @@ def main_text(page: str, wrapper: str = "{}") -> str:
     it would keep nothing, are judged by their tags and names.
     """
     places = _places(wrapper)
-    blocks = [(path, text) for path, text in text_blocks(page) if text]
-    marked = any(_in_main(path) and not _is_beside(path) for path, _ in blocks)
-    judged = {path: not _is_beside(path) and (_in_main(path) or not marked) for path, _ in blocks}
-    if any(places.get(path) for path in judged):
-        judged |= {path: places[path] for path in judged if path in places}
-    return "\n\n".join(text for path, text in blocks if judged[path])
+    blocks = list(text_blocks(page))
+    paths = {block.path for block in blocks}
+    marked = any(_in_main(path) and not _is_beside(path) for path in paths)
+    judged = {path: not _is_beside(path) and (_in_main(path) or not marked) for path in paths}
+    if any(places.get(path) for path in paths):
+        judged |= {path: places[path] for path in paths if path in places}
+    return "\n\n".join(block.text for block in blocks if judged[block.path])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

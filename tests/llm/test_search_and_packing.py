@@ -21,9 +21,9 @@ def brute_nearest(rows: dict[int, list[float]], query: int, nearest: int) -> lis
 
 def test_small_tables_are_searched_exactly(spark):
     random = np.random.default_rng(8)
-    rows = {i: random.integers(-3, 4, 5).astype(float).tolist() for i in range(60)} | {100 + i: [3.0, 3, 3, 3, 3] for i in range(30)}
+    rows = {i: random.integers(-3, 4, 5).astype(float).tolist() for i in range(60)} | {100 + i: [3.0] * 5 for i in range(30)}
     rows = {i: v for i, v in rows.items() if any(v)}
-    odd = [(200, None), (201, []), (202, [0.0] * 5), (203, [1.0, None, 1, 1, 1]), (204, [float("nan")] * 5), (205, [float("inf")] * 5), (None, [1.0] * 5)]
+    odd = [(200, None), (201, []), (202, [0.0] * 5), (203, [1.0, None, 1.0, 1.0, 1.0]), (204, [float("nan")] * 5), (205, [float("inf")] * 5), (None, [1.0] * 5)]
     table = spark.createDataFrame([(i, v, "x") for i, v in [*rows.items(), *odd, (100, rows[100])]], SCHEMA)
     found = nearest_neighbours(table, F.col("vec_id") % 10 == 0, nearest=7).orderBy("query_id", "rank").collect()
     expected = [(q, n + 1, i, s) for q in sorted(rows) if q % 10 == 0 for n, (i, s) in enumerate(brute_nearest(rows, q, 7))]
