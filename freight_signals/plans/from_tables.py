@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from freight_signals.config import StrainConfig
 from freight_signals.operators import normalize, quality
-from freight_signals.plans import reports, studies
+from freight_signals.plans import reconcile, reports, studies
 from freight_signals.plans.warehouse import Warehouse
 from freight_signals.session import checkpoint_root, work_folder
 from freight_signals.sources import export, lake, landed
@@ -361,6 +361,12 @@ def scan_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.scan_lake(spark, tables_dir, "port_ops")
 
 
+def reconcile_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many landed rows each source and partition still lacks in the lake."""
+    return reconcile.reconcile_lake(*(lake.read_table(spark, tables_dir, name) for name in (
+        "landed_responses", "export_lines", "port_ops", "weather_daily", "event_daily", "trade_records")))
+
+
 # sources and normalization
 
 

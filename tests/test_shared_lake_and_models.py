@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from freight_signals import schemas
 from freight_signals.functions.ranking import number_members
 from freight_signals.plans import from_tables, jobs, reports
+from freight_signals.plans.reconcile import reconcile_lake
 from freight_signals.plans.warehouse import MODELS, Warehouse
 from freight_signals.sources import lake
 from freight_signals.streaming import port_ingest
@@ -150,3 +151,23 @@ def test_failures_are_counted_with_the_records(spark, scratch):
 
 def test_empty_port_lake(spark, scratch):
     assert port_ingest.read_port_lake(spark, f"{scratch}/none/port_ops").count() == 0
+
+
+def test_reconciliation_before_and_after_a_load(spark, scratch):
+    rows = landing(spark, [response(1, "port_ops", D(2025, 11, 1), "port_id=A", [{"port_name": "A"}] * 3), response(2, "port_ops", D(2025, 11, 2), "port_id=A", "{"),
+                           weather(3, D(2025, 11, 1), "WS:1", 20.0), response(4, "comtrade", D(2025, 10, 1), "reporter=842&flow=M", {"data": TRADE}),
+                           response(5, "comtrade", D(2025, 10, 1), "reporter=842&flow=X", None, 500)])
+    fields = ["1", *[""] * 25, "18", *[""] * 7, "2.5", *[""] * 18, "USA", *[""] * 4]
+    lines = spark.createDataFrame([("a", D(2025, 11, 1), 1, "\t".join(fields)), ("b", D(2025, 11, 1), 1, "\t")], schemas.EXPORT_LINES)
+
+    def found() -> set[tuple]:
+        tables = [lake.read_table(spark, scratch, name) for name in ("port_ops", "weather_daily", "event_daily", "trade_records")]
+        return {tuple(r) for r in reconcile_lake(rows, lines, *tables).collect()}
+
+    one = [row for row in jobs.normalize.normalize_port_ops(jobs.landed.port_records(rows)).collect()][:1]
+    spark.createDataFrame(one, schemas.PORT_OPS).write.parquet(f"{scratch}/port_ops/dt=2025-11-01")
+    assert found() == {("port_ops", "2025-11-01", 3, 1, 0, 2), ("port_ops", "2025-11-02", 0, 0, 1, 0), ("noaa", "2025-11-01", 1, 0, 0, 1),
+                       ("gdelt", "2025-11-01", 1, 0, 1, 1), ("comtrade", "2025-10", 1, 0, 1, 1)}
+    jobs.ingest_trade(spark, rows, scratch, D(2025, 10, 1), now=NOW)
+    jobs.ingest_weather(spark, rows, scratch, D(2025, 11, 1), now=NOW)
+    assert {r for r in found() if r[0] in ("noaa", "comtrade")} == {("noaa", "2025-11-01", 1, 1, 0, 0), ("comtrade", "2025-10", 1, 1, 1, 0)}
