@@ -111,6 +111,8 @@ def daily_weather(stg_weather: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_names"))
     score = weather_anomaly_score(F.col("temp_avg_c"), F.col("precipitation_mm"), F.col("wind_avg_mps"),
                                   F.col("storm_flag"))
-    rows = stg_weather.join(names, "station_id").select("date_key", (score * F.col("_names")).alias("_s"), "_names")
-    return rows.groupBy("date_key").agg(F.sum("_s").alias("score_sum"),
-                                        F.sum("_names").cast("double").alias("score_n"))
+    # One row per station day before the join, so a station with many rows costs no more than its days.
+    days = stg_weather.groupBy("date_key", "station_id").agg(F.sum(score).alias("_s"), F.count(F.lit(1)).alias("_n"))
+    return days.join(names, "station_id").groupBy("date_key").agg(
+        F.sum(F.col("_s") * F.col("_names")).alias("score_sum"),
+        F.sum(F.col("_n") * F.col("_names")).cast("double").alias("score_n"))

@@ -167,7 +167,7 @@ def mart_trade_impact_monthly(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def mart_event_impact_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean daily strain before and after each event day."""
-    return _warehouse(spark, tables_dir).mart_event_impact_windows
+    return _warehouse(spark, tables_dir).with_stored_groups(("port_day_groups", "event_day_groups")).mart_event_impact_windows
 
 
 def mart_event_impact_windows_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,7 +233,7 @@ def trade_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def impact_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty event windows with the largest rise in strain."""
-    wh = _warehouse(spark, tables_dir)
+    wh = _warehouse(spark, tables_dir).with_stored_groups(("port_day_groups", "event_day_groups"))
     return reports.impact_leaderboard(wh.mart_event_impact_windows, wh.dim_date, wh.dim_event_type)
 
 
@@ -314,7 +314,7 @@ def check_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULLs in every column declared not null."""
-    return quality.check_not_null(_warehouse(spark, tables_dir))
+    return quality.check_not_null(_warehouse(spark, tables_dir).with_stored_groups())
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -334,7 +334,7 @@ def check_row_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_grain_and_refs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeated grains and broken references."""
-    return quality.check_grain_and_refs(_warehouse(spark, tables_dir))
+    return quality.check_grain_and_refs(_warehouse(spark, tables_dir).with_stored_groups())
 
 
 def check_date_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -350,7 +350,7 @@ def check_freshness_sla(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_quality_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eighteen executable checks as one report."""
-    return quality.run_quality_suite(_warehouse(spark, tables_dir))
+    return quality.run_quality_suite(_warehouse(spark, tables_dir).with_stored_groups())
 
 
 # lake

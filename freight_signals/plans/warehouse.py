@@ -91,6 +91,16 @@ class Warehouse:
             return self.model(name)
         raise AttributeError(name)
 
+    def with_stored_groups(self, names: Iterable[str] | None = None) -> Warehouse:
+        """Group the named feeds (default all) now and store the groups, so that each raw table is scanned once.
+
+        Dimensions, facts and everything built on them read the stored groups.
+        """
+        checkpoint_root(self.spark)
+        for name in names or GROUPS:
+            self._models[name] = self.model(name).checkpoint(eager=True)
+        return self
+
     def publish(self, out_root: str, names: Iterable[str] = TABLE_MODELS) -> dict[str, str]:
         """Write models as Parquet tables under ``out_root``, replacing the previous build.
 
@@ -100,12 +110,7 @@ class Warehouse:
         paths = {}
         wanted = set(names)
         if wanted & set(DIMENSIONS) and wanted & set(FACTS):
-            # The grouped feeds feed both dimensions and facts, which are
-            # written by separate jobs: checkpoint them once (to the shared
-            # checkpoint folder) so each raw table is scanned once per build.
-            checkpoint_root(self.spark)
-            for name in GROUPS:
-                self._models[name] = self.model(name).checkpoint(eager=True)
+            self.with_stored_groups()
         for name in MODELS:
             if name not in wanted:
                 continue
