@@ -36,7 +36,8 @@ def _star(links: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Link the ``other`` ends in ``links`` and each node itself to the node's smallest neighbour."""
     least = neighbours.groupBy("node").agg(F.min("other").alias("least")).withColumn(
         "least", F.least("node", "least"))
-    salted = least.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(HUB_SALTS - 1))))
+    # Never broadcast: the planner doesn't see how many times the salts repeat these rows.
+    salted = least.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(HUB_SALTS - 1)))).hint("merge")
     moved = links.withColumn("salt", F.pmod(F.hash("other"), F.lit(HUB_SALTS))).join(salted, ["node", "salt"])
     return moved.select(F.col("other").alias("node"), F.col("least").alias("other")).unionByName(
         least.select("node", F.col("least").alias("other"))).where("node > other").distinct()
