@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freight_signals.llm.common import text_or_empty
+from freight_signals.llm.common import slices, text_or_empty
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
@@ -222,9 +222,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel | None) -> Dat
     kept = documents.drop("lang_pred", "lang_score")
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = [text or "" for text in batch["text"].to_pylist()]
-            named, scores = classify(model, texts) if model and texts else ([UNDETERMINED] * len(texts), np.zeros(len(texts)))
+            named, scores = classify(model, texts) if model else ([UNDETERMINED] * len(texts), np.zeros(len(texts)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(named, pa.string()), pa.array(scores, pa.float64())],
                                              [*batch.schema.names, "lang_pred", "lang_score"])
 

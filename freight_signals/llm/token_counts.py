@@ -23,13 +23,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freight_signals.llm.common import slices
+
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 END = 10
 WHITE_SPACE = frozenset(b" \t\n\x0b\x0c\r")
 # Low bits of a table entry hold the popped pieces, the rest the next node.
 POPPED_BITS = 8
 POPPED = (1 << POPPED_BITS) - 1
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 
 
 def read_vocabulary(path: str) -> list[bytes]:
@@ -138,7 +140,7 @@ def token_counts(documents: DataFrame, vocabulary_path: str | None = None) -> Da
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _counter(packed)
-        for batch in batches:
+        for batch in slices(batches):
             counts = pa.array([counter.count(text or "") for text in batch["text"].to_pylist()], pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns, counts], [*batch.schema.names, "n_tokens"])
 
