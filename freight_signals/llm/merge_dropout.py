@@ -75,7 +75,7 @@ class PieceCoder:
         self.costs = -np.array([source.get_score(i) for i in self.merged.tolist()])
         self.limit = np.uint64(min(int(dropout * 2**64), 2**64 - 1))
         self.dropout, self.seed = dropout, seed
-        self.known: dict[tuple[int, str], bytes] = {}
+        self.known: list[dict[str, bytes]] = [{} for _ in range(VARIANTS)]
 
     def _candidates(self, keys: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Cost of each merge, infinite where there is none or it is skipped, and the piece it gives."""
@@ -133,43 +133,51 @@ class PieceCoder:
                         heapq.heappush(queue, (float(cost[0]), a, ids[a], ids[b], int(longer[0])))
         return [i for i in ids if i >= 0]
 
-    def _spelled(self, pieces: np.ndarray) -> bytes:
+    def _spelled(self, pieces: list[int]) -> bytes:
         """Piece numbers as 4-byte integers, characters without a piece spelled in bytes."""
-        if (pieces < self.n_pieces).all():
-            return pieces.astype("<i4").tobytes()
         spelled = [np.array([piece]) if piece < self.n_pieces else
                    self.byte_ids[list(chr(piece - self.n_pieces).replace(LITERAL_SIGN, SPACE).encode("utf-8", "replace"))]
-                   for piece in pieces.tolist()]
+                   for piece in pieces]
         return np.concatenate(spelled).astype("<i4").tobytes()
 
-    def _learn(self, words: Iterable[tuple[int, str]]) -> None:
-        """Encode (variant, word) pairs and remember them."""
-        by_length: dict[int, list[tuple[int, str]]] = {}
+    def _learn(self, variant: int, words: Iterable[str]) -> None:
+        """Encode words in the way of one variant and remember them."""
+        known = self.known[variant]
+        by_length: dict[int, list[str]] = {}
         for word in words:
-            by_length.setdefault(max(8, 1 << (len(word[1]) - 1).bit_length()), []).append(word)
+            by_length.setdefault(max(8, 1 << (len(word) - 1).bit_length()), []).append(word)
         for width, group in by_length.items():
-            keys = np.array([xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"), self.seed * VARIANTS + variant)
-                             for variant, word in group], dtype=np.uint64)
-            chars = [self.of_char[np.frombuffer(word.encode("utf-32-le", "surrogatepass"), "<u4")] for _, word in group]
+            lengths = np.fromiter(map(len, group), np.int64, len(group))
+            text = "".join(group).encode("utf-32-le", "surrogatepass")
+            chars = self.of_char[np.frombuffer(text, "<u4")]
+            ends = (4 * np.cumsum(lengths)).tolist()
+            keys = np.array([xxhash.xxh64_intdigest(text[start:end], self.seed * VARIANTS + variant)
+                             for start, end in zip([0, *ends], ends, strict=False)], dtype=np.uint64)
             if width > STEP_LENGTH:
-                for word, key, pieces in zip(group, keys, chars, strict=True):
-                    self.known[word] = self._spelled(np.array(self._by_queue(key, pieces)))
+                for word, key, pieces in zip(group, keys, np.split(chars, np.cumsum(lengths)[:-1]), strict=True):
+                    known[word] = self._spelled(self._by_queue(key, pieces))
                 continue
-            lengths = np.array(list(map(len, chars)))
             table = np.full((len(group), width), -1)
-            table[np.arange(width) < lengths[:, None]] = np.concatenate(chars)
+            table[np.arange(width) < lengths[:, None]] = chars
             table = self._in_step(keys, table)
-            for word, pieces, n in zip(group, table, (table >= 0).sum(axis=1).tolist(), strict=True):
-                self.known[word] = self._spelled(pieces[:n])
+            merged = table >= 0
+            numbers = table[merged].astype("<i4").tobytes()
+            ends = (4 * np.cumsum(merged.sum(axis=1))).tolist()
+            known.update((word, numbers[start:end]) for word, start, end in zip(group, [0, *ends], ends, strict=False))
+            for row in np.flatnonzero((table >= self.n_pieces).any(axis=1)).tolist():
+                known[group[row]] = self._spelled(table[row][merged[row]].tolist())
 
     def encode(self, texts: list[str], variants: list[int]) -> list[np.ndarray]:
         """Piece numbers of each text, cut in the way of its variant."""
-        words = [[(variant, word) for word in WORDS.findall(SPACE + text.replace(SPACE, LITERAL_SIGN).replace(" ", SPACE))] if text else []
-                 for text, variant in zip(texts, variants, strict=True)]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        self._learn({word for of_text in words for word in of_text}.difference(self.known))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, of_text)), "<i4") for of_text in words]
+        words = [WORDS.findall(SPACE + text.replace(SPACE, LITERAL_SIGN).replace(" ", SPACE)) if text else [] for text in texts]
+        if sum(map(len, self.known)) > REMEMBERED_WORDS:
+            for known in self.known:
+                known.clear()
+        for variant in set(variants):
+            used = {word for of_text, v in zip(words, variants, strict=True) if v == variant for word in of_text}
+            self._learn(variant, used.difference(self.known[variant]))
+        return [np.frombuffer(b"".join(map(self.known[variant].__getitem__, of_text)), "<i4")
+                for of_text, variant in zip(words, variants, strict=True)]
 
     def decode(self, pieces: Iterable[int]) -> str:
         """The text that ``pieces`` were encoded from."""
