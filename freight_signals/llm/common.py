@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freight_signals.session import checkpoint_root
+from freight_signals.session import checkpoint_root, work_folder
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -35,7 +35,15 @@ def text_or_empty(column: str = "text") -> Column:
 def numbered(rows: DataFrame, name: str) -> DataFrame:
     """Add a number that tells apart rows which are equal in every column.
 
-    The number follows a row's place in its input split, so it is the same
-    whenever the same stored table is read again.
+    The number follows a row's place in its input split.  Splits depend on the
+    cores at hand, so another scan may number the rows differently: store the
+    result before its numbers are used twice.
     """
     return rows.withColumn(name, F.monotonically_increasing_id())
+
+
+def stored_numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows, write them once as Parquet to the shared checkpoint folder and read them from there."""
+    path = f"{work_folder(rows.sparkSession, 'numbered')}/rows"
+    numbered(rows, name).write.parquet(path)
+    return rows.sparkSession.read.parquet(path)

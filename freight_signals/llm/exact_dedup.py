@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freight_signals.llm.common import numbered, stored, text_or_empty
+from freight_signals.llm.common import numbered, stored, stored_numbered, text_or_empty
 
 # Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = (" ", "\t", "\n", "\x0b", "\x0c", "\r")
@@ -58,8 +58,8 @@ def frequent_items(rows: DataFrame, column: str, counters: int = COUNTERS) -> Da
 def _digests(documents: DataFrame) -> DataFrame:
     text = text_or_empty()
     bare = reduce(lambda kept, space: F.replace(kept, F.lit(space), F.lit("")), WHITE_SPACE, text)
-    return numbered(documents.select("doc_id", F.sha2(bare, 256).alias("text_sha256"), F.char_length(text).alias("n_chars")),
-                    "row_no")
+    return documents.select("doc_id", F.sha2(bare, 256).alias("text_sha256"), F.char_length(text).alias("n_chars"),
+                            F.col("_row_no").alias("row_no"))
 
 
 def exact_duplicates(documents: DataFrame, counters: int = COUNTERS) -> DataFrame:
@@ -72,6 +72,11 @@ def exact_duplicates(documents: DataFrame, counters: int = COUNTERS) -> DataFram
     rows; a null doc_id comes last.  Null texts count as empty, and all empty
     texts form one group.  An empty table gives an empty result.
     """
+    return _grouped(numbered(documents, "_row_no"), counters)
+
+
+def _grouped(documents: DataFrame, counters: int) -> DataFrame:
+    """What exact_duplicates returns, for documents numbered in _row_no."""
     digests = stored(_digests(documents))
     # min() over this struct picks the row that stays, and partial aggregation applies to it.
     rank = F.struct((-F.col("n_chars")).alias("shorter"), F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_no")
@@ -90,12 +95,10 @@ def exact_duplicates(documents: DataFrame, counters: int = COUNTERS) -> DataFram
 
 
 def drop_exact_duplicates(documents: DataFrame, counters: int = COUNTERS) -> DataFrame:
-    """The documents that stay, with all their columns.
-
-    ``documents`` must be a stored table, as rows are matched by their place in it.
-    """
-    dropped = exact_duplicates(documents, counters).where("NOT kept").select(F.col("row_no").alias("_row_no"))
-    return numbered(documents, "_row_no").join(dropped, "_row_no", "left_anti").drop("_row_no")
+    """The documents that stay, with all their columns."""
+    rows = stored_numbered(documents, "_row_no")
+    dropped = _grouped(rows, counters).where("NOT kept").select(F.col("row_no").alias("_row_no"))
+    return rows.join(dropped, "_row_no", "left_anti").drop("_row_no")
 
 
 # DuckDB: what exact_duplicates returns for tables with unique document ids.

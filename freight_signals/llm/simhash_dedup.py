@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freight_signals.llm.common import numbered, stored, text_or_empty
+from freight_signals.llm.common import numbered, stored, stored_numbered, text_or_empty
 from freight_signals.llm.components import components, local_roots
 
 HASH_SEED = 42
@@ -54,14 +54,14 @@ def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id, row_no and the fingerprint (as a signed long) of every document."""
+    """doc_id, row_no and the fingerprint (as a signed long) of every document, numbered in _row_no."""
 
     def of_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             values = np.array([fingerprint(text, shingle_words) for text in batch["text"]], dtype=np.uint64)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "row_no": batch["row_no"], "bits": values.view(np.int64)})
 
-    rows = numbered(documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")), "row_no")
+    rows = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"), F.col("_row_no").alias("row_no"))
     return rows.mapInPandas(of_batch, "doc_id long, row_no long, bits long")
 
 
@@ -133,6 +133,11 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     Null and empty texts have fingerprint zero and are linked like any other;
     rows without a doc_id take part in no link and get a null component_id.
     """
+    return _grouped(numbered(documents, "_row_no"), shingle_words, max_distance)
+
+
+def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """What near_duplicates returns, for documents numbered in _row_no."""
     marked = stored(fingerprints(documents, shingle_words))
     distinct = stored(marked.where("doc_id IS NOT NULL").groupBy("bits").agg(F.min("doc_id").alias("node")))
     joined = components(fingerprint_links(distinct, max_distance))
@@ -146,9 +151,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """The document with the smallest doc_id of each group, with all its columns.
 
-    Rows without a doc_id all stay.  ``documents`` must be a stored table, as
-    rows are matched by their place in it.
+    Rows without a doc_id all stay.
     """
-    found = near_duplicates(documents, shingle_words, max_distance)
-    dropped = found.where("doc_id <> component_id").select(F.col("row_no").alias("_row_no"))
-    return numbered(documents, "_row_no").join(dropped, "_row_no", "left_anti").drop("_row_no")
+    rows = stored_numbered(documents, "_row_no")
+    dropped = _grouped(rows, shingle_words, max_distance).where("doc_id <> component_id").select(F.col("row_no").alias("_row_no"))
+    return rows.join(dropped, "_row_no", "left_anti").drop("_row_no")

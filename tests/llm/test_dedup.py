@@ -12,7 +12,7 @@ import xxhash
 
 from freight_signals.llm.components import components
 from freight_signals.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, misra_gries
-from freight_signals.llm.simhash_dedup import fingerprint, fingerprint_links, near_duplicates
+from freight_signals.llm.simhash_dedup import drop_near_duplicates, fingerprint, fingerprint_links, near_duplicates
 
 SCHEMA = "doc_id long, text string, keep_id string, row_no int"
 
@@ -37,6 +37,20 @@ def test_one_of_repeated_rows_stays(spark, scratch):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
 
 
+@pytest.mark.parametrize("drop", [drop_exact_duplicates, drop_near_duplicates])
+def test_other_input_splits_do_not_change_what_stays(spark, scratch, drop):
+    random.seed(14)
+    texts = [" ".join(f"w{random.randrange(10**6)}" for _ in range(30)) for _ in range(100)]
+    corpus(spark, [*enumerate(texts), *enumerate(texts, 100)]).repartition(8).write.parquet(f"{scratch}/docs")
+    kept = drop(spark.read.parquet(f"{scratch}/docs"))
+    # One large split from here on, as after the loss of executors.
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        assert sorted(r.doc_id for r in kept.collect()) == [*range(100)]
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
 def test_heavy_and_light_groups_agree_with_counting(spark):
     random.seed(1)
     texts = ["hot"] * 300 + [f"t{random.randrange(150)}" for _ in range(400)]
