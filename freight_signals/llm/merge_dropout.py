@@ -3,13 +3,14 @@
 Texts are encoded with the pieces and merge scores of a SentencePiece BPE
 model.  Of all neighbouring pieces that form a longer piece, the best-scored
 pair merges first.  With dropout (Provilkov et al., 2020), each candidate merge
-is skipped with a given probability, so a word is cut in various ways, and all
-of them decode to the same text.  A keyed hash of the seed, the document's
-variant, the word and the two pieces decides, so a rerun gives the same pieces.
+is skipped with a given probability when its turn comes, so a word is cut in
+various ways, and all of them decode to the same text.  A keyed hash of the
+seed, the document and the word's place in it decides anew for every occurrence
+of a word, and a rerun gives the same pieces.
 
 No piece reaches over the end of a word, so words are encoded one by one: short
-ones in step with numpy, long ones with a priority queue.  Frequent words are
-remembered.
+ones in step with numpy, long ones with a priority queue.  What a word and the
+turns skipped in it lead to doesn't depend on chance, so that is remembered.
 """
 
 from __future__ import annotations
@@ -19,11 +20,11 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,23 +33,25 @@ from freight_signals.llm.common import text_or_empty
 MODEL_FILE = "piece_bpe_32k.model"
 DROPOUT = 0.1
 SEED = 17
-VARIANTS = 4
 SPACE = "▁"
 # Stands for a space sign that is part of the text; no valid text holds it.
 LITERAL_SIGN = "\udfff"
 WORDS = re.compile(rf"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Longer words go through the priority queue.
 STEP_LENGTH = 64
+# A word of n characters has fewer than 3 n turns: n - 1 pairs at first, and two new ones after each merge.
+MOST_TURNS = 3 * STEP_LENGTH
 CHARS_AT_ONCE = 500_000
 REMEMBERED_WORDS = 400_000
 
 
-def _mixed(keys: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Pseudo-random 64-bit numbers from a word's key and two pieces."""
+def _mixed(keys: np.ndarray, steps: np.ndarray | int) -> np.ndarray:
+    """Pseudo-random 64-bit numbers, one for each key and step."""
     with np.errstate(over="ignore"):
-        x = keys ^ ((left.astype(np.uint64) << np.uint64(32)) | right.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        x = keys + np.asarray(steps).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        return (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        return x ^ (x >> np.uint64(31))
 
 
 class PieceCoder:
@@ -73,32 +76,54 @@ class PieceCoder:
                         for piece, i in known.items() for cut in range(1, len(piece)) if piece[:cut] in known and piece[cut:] in known)
         self.pairs, self.merged = (np.array(column, dtype=np.int64) for column in zip(*merges, strict=True))
         self.costs = -np.array([source.get_score(i) for i in self.merged.tolist()])
-        self.limit = np.uint64(min(int(dropout * 2**64), 2**64 - 1))
         self.dropout, self.seed = dropout, seed
-        self.known: list[dict[str, bytes]] = [{} for _ in range(VARIANTS)]
+        self._forget()
 
-    def _candidates(self, keys: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Cost of each merge, infinite where there is none or it is skipped, and the piece it gives."""
+    def _forget(self) -> None:
+        """Start with the empty word only.
+
+        Each cut has a number: words[i] with the turns skips[i] skipped has
+        turns[i] turns and gives pieces[i].  ``branches`` leads from a cut and
+        the next turn skipped to another cut.
+        """
+        self.whole = {"": 0}
+        self.branches: dict[int, int] = {}
+        self.words, self.pieces, self.turns = [""], [b""], np.zeros(1, np.int64)
+        self.skips: list[tuple[int, ...]] = [()]
+
+    def _until_skip(self, keys: np.ndarray, draws: np.ndarray | int) -> np.ndarray:
+        """How many merges go ahead before the next one is skipped."""
+        chance = ((_mixed(keys, draws) >> np.uint64(11)) + np.uint64(1)) * 2.0**-53
+        with np.errstate(divide="ignore"):
+            return np.minimum(np.log(chance) / np.log1p(-self.dropout), 2.0**40).astype(np.int64)
+
+    def _candidates(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Cost of each merge, infinite where there is none, and the piece it gives."""
         pair = np.where((left >= 0) & (right >= 0) & (left < self.n_pieces) & (right < self.n_pieces), left * self.n_pieces + right, -1)
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        possible = self.pairs[at] == pair
-        if self.dropout > 0:
-            possible &= _mixed(keys, left, right) >= self.limit
-        return np.where(possible, self.costs[at], np.inf), self.merged[at]
+        return np.where(self.pairs[at] == pair, self.costs[at], np.inf), self.merged[at]
 
-    def _in_step(self, keys: np.ndarray, pieces: np.ndarray) -> np.ndarray:
-        """Merge the pieces of many words (words x places, -1 behind the end), one merge each at a time."""
-        costs, merged = self._candidates(keys[:, None], pieces[:, :-1], pieces[:, 1:])
+    def _in_step(self, pieces: np.ndarray, skips: np.ndarray) -> np.ndarray:
+        """Merge the pieces of many words (words x places, -1 behind the end) in place, one turn each at a time.
+
+        ``skips`` has the turns that each word skips.  Returns the number of turns.
+        """
+        costs, merged = self._candidates(pieces[:, :-1], pieces[:, 1:])
         costs = np.pad(costs, ((0, 0), (0, 1)), constant_values=np.inf)
         merged = np.pad(merged, ((0, 0), (0, 1)))
         places = np.arange(pieces.shape[1])
         rows = np.arange(len(pieces))
+        turns = np.zeros(len(pieces), np.int64)
         while True:
             best = costs[rows].argmin(axis=1)
             going = costs[rows, best] < np.inf
-            rows, best = rows[going], best[going]
-            if not len(rows):
-                return pieces
+            left, best = rows[going], best[going]
+            if not len(left):
+                return turns
+            skipped = (skips[left] == turns[left, None]).any(axis=1)
+            turns[left] += 1
+            costs[left[skipped], best[skipped]] = np.inf
+            rows, best = left[~skipped], best[~skipped]
             pieces[rows, best] = merged[rows, best]
             # Close the gap that the right piece leaves.
             after = np.minimum(places + (places > best[:, None]), len(places) - 1)
@@ -108,27 +133,32 @@ class PieceCoder:
             for place in (best - 1, best):
                 inside = (place >= 0) & (place < len(places) - 1)
                 r, p = rows[inside], place[inside]
-                costs[r, p], merged[r, p] = self._candidates(keys[r], pieces[r, p], pieces[r, p + 1])
+                costs[r, p], merged[r, p] = self._candidates(pieces[r, p], pieces[r, p + 1])
+            rows = left
 
-    def _by_queue(self, key: np.uint64, pieces: np.ndarray) -> list[int]:
+    def _by_queue(self, pieces: np.ndarray, skips: set[int]) -> list[int]:
         """Merge the pieces of one word, taking the best candidate from a priority queue."""
         ids, n = pieces.tolist(), len(pieces)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-        costs, merged = self._candidates(np.full(n - 1, key), pieces[:-1], pieces[1:])
+        costs, merged = self._candidates(pieces[:-1], pieces[1:])
         queue = [(cost, i, ids[i], ids[i + 1], new) for i, (cost, new) in enumerate(zip(costs.tolist(), merged.tolist(), strict=True))
                  if cost < np.inf]
         heapq.heapify(queue)
+        turn = -1
         while queue:
             _, i, left, right, new = heapq.heappop(queue)
             j = after[i]
             if ids[i] != left or j >= n or ids[j] != right:
                 continue
+            turn += 1
+            if turn in skips:
+                continue
             ids[i], ids[j], after[i] = new, -1, after[j]
             if after[j] < n:
                 before[after[j]] = i
             for a, b in ((before[i], i), (i, after[i])):
                 if a >= 0 and b < n:
-                    cost, longer = self._candidates(np.array([key]), np.array([ids[a]]), np.array([ids[b]]))
+                    cost, longer = self._candidates(np.array([ids[a]]), np.array([ids[b]]))
                     if cost[0] < np.inf:
                         heapq.heappush(queue, (float(cost[0]), a, ids[a], ids[b], int(longer[0])))
         return [i for i in ids if i >= 0]
@@ -140,44 +170,87 @@ class PieceCoder:
                    for piece in pieces]
         return np.concatenate(spelled).astype("<i4").tobytes()
 
-    def _learn(self, variant: int, words: Iterable[str]) -> None:
-        """Encode words in the way of one variant and remember them."""
-        known = self.known[variant]
-        by_length: dict[int, list[str]] = {}
-        for word in words:
-            by_length.setdefault(max(8, 1 << (len(word) - 1).bit_length()), []).append(word)
-        for width, group in by_length.items():
-            lengths = np.fromiter(map(len, group), np.int64, len(group))
-            text = "".join(group).encode("utf-32-le", "surrogatepass")
-            chars = self.of_char[np.frombuffer(text, "<u4")]
-            ends = (4 * np.cumsum(lengths)).tolist()
-            keys = np.array([xxhash.xxh64_intdigest(text[start:end], self.seed * VARIANTS + variant)
-                             for start, end in zip([0, *ends], ends, strict=False)], dtype=np.uint64)
-            if width > STEP_LENGTH:
-                for word, key, pieces in zip(group, keys, np.split(chars, np.cumsum(lengths)[:-1]), strict=True):
-                    known[word] = self._spelled(self._by_queue(key, pieces))
+    def _characters(self, text: str) -> np.ndarray:
+        return self.of_char[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")]
+
+    def _learn(self, words: list[str], skips: list[tuple[int, ...]]) -> range:
+        """Cut short words with equally many turns skipped in each, and remember them under the numbers returned."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        starts = np.cumsum(lengths) - lengths
+        characters, skipped = self._characters("".join(words)), np.array(skips, np.int64)
+        turns, pieces = np.zeros(len(words), np.int64), [b""] * len(words)
+        for shorter, width in ((0, 8), (8, 16), (16, 32), (32, STEP_LENGTH)):
+            group = np.flatnonzero((lengths > shorter) & (lengths <= width))
+            if not len(group):
                 continue
             table = np.full((len(group), width), -1)
-            table[np.arange(width) < lengths[:, None]] = chars
-            table = self._in_step(keys, table)
+            inside = np.arange(width) < lengths[group, None]
+            table[inside] = characters[(starts[group, None] + np.arange(width))[inside]]
+            turns[group] = self._in_step(table, skipped[group])
             merged = table >= 0
             numbers = table[merged].astype("<i4").tobytes()
             ends = (4 * np.cumsum(merged.sum(axis=1))).tolist()
-            known.update((word, numbers[start:end]) for word, start, end in zip(group, [0, *ends], ends, strict=False))
+            for i, start, end in zip(group.tolist(), [0, *ends], ends, strict=False):
+                pieces[i] = numbers[start:end]
             for row in np.flatnonzero((table >= self.n_pieces).any(axis=1)).tolist():
-                known[group[row]] = self._spelled(table[row][merged[row]].tolist())
-
-    def encode(self, texts: list[str], variants: list[int]) -> list[np.ndarray]:
-        """Piece numbers of each text, cut in the way of its variant."""
-        words = [WORDS.findall(SPACE + text.replace(SPACE, LITERAL_SIGN).replace(" ", SPACE)) if text else [] for text in texts]
-        if sum(map(len, self.known)) > REMEMBERED_WORDS:
-            for known in self.known:
-                known.clear()
-        for variant in set(variants):
-            used = {word for of_text, v in zip(words, variants, strict=True) if v == variant for word in of_text}
-            self._learn(variant, used.difference(self.known[variant]))
-        return [np.frombuffer(b"".join(map(self.known[variant].__getitem__, of_text)), "<i4")
-                for of_text, variant in zip(words, variants, strict=True)]
+                pieces[group[row]] = self._spelled(table[row][merged[row]].tolist())
+        first = len(self.words)
+        self.words += words
+        self.skips += skips
+        self.pieces += pieces
+        self.turns = np.append(self.turns, turns)
+        return range(first, len(self.words))
+
+    def _drop(self, cuts: np.ndarray, keys: np.ndarray) -> None:
+        """Replace the whole cut of each word by the one that its key leads to."""
+        at, draw = np.arange(len(cuts)), 0
+        skip = self._until_skip(keys, draw)
+        while True:
+            reached = skip < self.turns[cuts[at]]
+            at, skip = at[reached], skip[reached]
+            if not len(at):
+                return
+            numbers, back = np.unique(cuts[at] * MOST_TURNS + skip, return_inverse=True)
+            branches = numbers.tolist()
+            new = [branch for branch in branches if branch not in self.branches]
+            if new:
+                sources = [divmod(branch, MOST_TURNS) for branch in new]
+                self.branches.update(zip(new, self._learn([self.words[cut] for cut, _ in sources],
+                                                          [(*self.skips[cut], turn) for cut, turn in sources]), strict=True))
+            cuts[at] = np.fromiter(map(self.branches.__getitem__, branches), np.int64, len(branches))[back]
+            draw += 1
+            skip += 1 + self._until_skip(keys[at], draw)
+
+    def _long_word(self, word: str, key: np.uint64) -> bytes:
+        skips: set[int] = set()
+        if self.dropout > 0:
+            skips.update((np.cumsum(1 + self._until_skip(key, np.arange(3 * len(word)))) - 1).tolist())
+        return self._spelled(self._by_queue(self._characters(word), skips))
+
+    def encode(self, texts: list[str], doc_ids: list[int]) -> list[np.ndarray]:
+        """Piece numbers of each text, cut in the way of its document."""
+        of_text = [WORDS.findall(SPACE + text.replace(SPACE, LITERAL_SIGN).replace(" ", SPACE)) if text else [] for text in texts]
+        if len(self.words) > REMEMBERED_WORDS:
+            self._forget()
+        words = list(chain.from_iterable(of_text))
+        sizes = np.fromiter(map(len, of_text), np.int64, len(of_text))
+        ends = np.cumsum(sizes)
+        documents = _mixed(np.array(doc_ids, np.int64).view(np.uint64), self.seed)
+        keys = _mixed(np.repeat(documents, sizes), np.arange(len(words)) - np.repeat(ends - sizes, sizes))
+        long = [i for i, word in enumerate(words) if len(word) > STEP_LENGTH]
+        of_long = [self._long_word(words[i], keys[i]) for i in long]
+        for i in long:
+            words[i] = ""
+        new = list(set(words).difference(self.whole))
+        if new:
+            self.whole.update(zip(new, self._learn(new, [()] * len(new)), strict=True))
+        cuts = np.fromiter(map(self.whole.__getitem__, words), np.int64, len(words))
+        if self.dropout > 0:
+            self._drop(cuts, keys)
+        pieces = list(map(self.pieces.__getitem__, cuts.tolist()))
+        for i, found in zip(long, of_long, strict=True):
+            pieces[i] = found
+        return [np.frombuffer(b"".join(pieces[end - size:end]), "<i4") for size, end in zip(sizes.tolist(), ends.tolist(), strict=True)]
 
     def decode(self, pieces: Iterable[int]) -> str:
         """The text that ``pieces`` were encoded from."""
@@ -209,7 +282,7 @@ def encode_documents(documents: DataFrame, model_path: str | None = None, dropou
             for first, last in zip([0, *cuts], [*cuts, len(batch)], strict=True):
                 part = batch.slice(first, last - first)
                 texts = part["text"].to_pylist()
-                pieces = coder.encode(texts, part["variant"].to_pylist())
+                pieces = coder.encode(texts, part["key"].to_pylist())
                 offsets = np.concatenate([[0], np.cumsum(list(map(len, pieces)))]).astype(np.int32)
                 values = np.concatenate(pieces) if pieces else np.zeros(0, np.int32)
                 same = [coder.decode(ids.tolist()) == text for ids, text in zip(pieces, texts, strict=True)]
@@ -218,5 +291,5 @@ def encode_documents(documents: DataFrame, model_path: str | None = None, dropou
 
     text = text_or_empty()
     rows = documents.select(F.col("doc_id").cast("long"), text.alias("text"), F.char_length(text).alias("n_chars"),
-                            F.pmod(F.xxhash64("doc_id"), F.lit(VARIANTS)).cast("int").alias("variant"))
+                            F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(text)).alias("key"))
     return rows.mapInArrow(encode, "doc_id long, pieces array<int>, lossless boolean")

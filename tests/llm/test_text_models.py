@@ -87,6 +87,16 @@ def test_dropout_varies_pieces_and_stays_lossless(piece_model):
     assert all(np.array_equal(a, b) for a, b in zip(ids, again, strict=True))
 
 
+def test_every_occurrence_is_cut_anew(piece_model):
+    whole = PieceCoder(piece_model, 0).encode([" a"], [0])[0]
+    coder = PieceCoder(piece_model, 0.1)
+    # A single merge joins the space and the letter; it is skipped in a tenth of all places.
+    skipped = [len(ids) - 4000 for ids in coder.encode(["a" + " a" * 3999] * 6, [*range(6)])]
+    assert len(whole) == 2 and all(300 < n < 500 for n in skipped)
+    word = coder.encode(["understanding"] * 3000, [*range(3000)])
+    assert len({tuple(ids.tolist()) for ids in word}) > 20
+
+
 def test_both_agendas_merge_alike(piece_model, monkeypatch):
     texts = [prose("aa", 40), prose("cc", 40), *ODD_TEXTS]
     in_step = PieceCoder(piece_model, 0.2).encode(texts, [1] * len(texts))
