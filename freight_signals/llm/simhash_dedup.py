@@ -8,20 +8,23 @@ The variants are dealt to buckets by their leading bits.  Only the fingerprint
 travels, once for each bucket in which it has variants (56 for 10 leading bits
 instead of 2,081 variants); the bucket's task lays out the variants that fall
 into it.  The number of leading bits grows with the number of fingerprints, so
-a bucket keeps its size.  Fingerprints that meet are linked to the smallest
-one, never to each other in pairs, and each bucket returns at most one link
-per fingerprint.
+a bucket keeps its size on average, and buckets that many close fingerprints
+fill are split by further bits until each fits.  Fingerprints that meet are
+linked to the smallest one, never to each other in pairs, and each bucket returns at
+most one link per fingerprint.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import accumulate, combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freight_signals.llm.common import numbered, stored, stored_numbered, text_or_empty
@@ -32,6 +35,9 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 # Variants that a bucket should hold on average: 8 bytes each.
 BUCKET_VARIANTS = 500_000
+# A bucket with more variants is split by so many further bits.
+MOST_VARIANTS = 4_000_000
+SPLIT_BITS = 6
 HASHES_AT_ONCE = 65_536
 
 
@@ -89,6 +95,33 @@ def _colliding(bits: np.ndarray, bucket: int, lead: int, masks: np.ndarray, lead
     return all_variants[met], all_owners[met]
 
 
+def _dealt(distinct: DataFrame, lead: int, radius: int) -> DataFrame:
+    """node, bits, lead and bucket: each fingerprint once for every bucket of ``lead`` leading bits in which it has variants."""
+
+    def away(bucket: Column) -> Column:
+        return F.bit_count(F.shiftrightunsigned("bits", 64 - lead).bitwiseXOR(bucket))
+
+    def steps(width: int) -> Column:
+        return F.array(*map(F.lit, _masks(width, radius).astype(np.int64).tolist()))
+
+    prefix = F.shiftrightunsigned("bits", 64 - lead)
+    rows = distinct.select("node", "bits", F.explode(F.transform(steps(lead), prefix.bitwiseXOR)).alias("bucket"))
+    fitting = []
+    while lead + SPLIT_BITS < 64:
+        variants = F.array(*(F.lit(sum(comb(64 - lead, size) for size in range(radius - taken + 1))) for taken in range(radius + 1)))
+        crowded = stored(rows.groupBy("bucket").agg(F.sum(F.get(variants, away(F.col("bucket")))).alias("held"))
+                         .where(F.col("held") > MOST_VARIANTS).select("bucket"))
+        if crowded.isEmpty():
+            break
+        fitting.append(rows.join(F.broadcast(crowded), "bucket", "left_anti").select("node", "bits", F.lit(lead).alias("lead"), "bucket"))
+        lead += SPLIT_BITS
+        next_bits = F.shiftrightunsigned("bits", 64 - lead).bitwiseAND(F.lit((1 << SPLIT_BITS) - 1))
+        inner = F.transform(steps(SPLIT_BITS), lambda step: F.shiftleft("bucket", SPLIT_BITS).bitwiseOR(next_bits.bitwiseXOR(step)))
+        rows = rows.join(F.broadcast(crowded), "bucket", "left_semi").select(
+            "node", "bits", F.explode(F.filter(inner, lambda bucket: away(bucket) <= radius)).alias("bucket"))
+    return reduce(DataFrame.unionByName, [*fitting, rows.select("node", "bits", F.lit(lead).alias("lead"), "bucket")])
+
+
 def fingerprint_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Links (node, other) that join all fingerprints within ``max_distance`` bits into components.
 
@@ -98,13 +131,12 @@ def fingerprint_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) ->
     masks = _masks(64, radius)
     needed = distinct.count() * len(masks) / BUCKET_VARIANTS
     lead = int(np.clip(np.ceil(np.log2(max(needed, 1))), 4, 30))
-    leads = masks >> np.uint64(64 - lead)
-    steps = _masks(lead, radius).astype(np.int64).tolist()
 
     def within(bucket_rows: pd.DataFrame) -> pd.DataFrame:
         rows = bucket_rows.sort_values("node")
         nodes, bits = rows["node"].to_numpy(), rows["bits"].to_numpy().view(np.uint64)
-        variants, owners = _colliding(bits, int(rows["bucket"].iloc[0]), lead, masks, leads)
+        width = int(rows["lead"].iloc[0])
+        variants, owners = _colliding(bits, int(rows["bucket"].iloc[0]), width, masks, masks >> np.uint64(64 - width))
         if not len(variants):
             return pd.DataFrame({"node": nodes[:0], "other": nodes[:0]})
         order = np.lexsort((owners, variants))
@@ -118,10 +150,7 @@ def fingerprint_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) ->
         moved = np.flatnonzero(roots != np.arange(len(nodes)))
         return pd.DataFrame({"node": nodes[moved], "other": nodes[roots[moved]]})
 
-    prefix = F.shiftrightunsigned("bits", 64 - lead)
-    dealt = distinct.select("node", "bits", F.explode(F.transform(
-        F.array(*map(F.lit, steps)), lambda step: prefix.bitwiseXOR(step))).alias("bucket"))
-    return dealt.groupBy("bucket").applyInPandas(within, "node long, other long")
+    return _dealt(distinct, lead, radius).groupBy("lead", "bucket").applyInPandas(within, "node long, other long")
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 import xxhash
 
+from freight_signals.llm import simhash_dedup
 from freight_signals.llm.components import components
 from freight_signals.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, misra_gries
 from freight_signals.llm.simhash_dedup import drop_near_duplicates, fingerprint, fingerprint_links, near_duplicates
@@ -109,6 +110,22 @@ def test_no_link_is_missed(spark, distance):
     assert [joined.get(i, i) for i in range(len(bits))] == brute_components(bits, distance)
 
 
+def test_crowded_buckets_are_split(spark, monkeypatch):
+    monkeypatch.setattr(simhash_dedup, "MOST_VARIANTS", 30_000)
+    random.seed(15)
+    centre = random.getrandbits(63)
+    bits = list({centre ^ sum(1 << b for b in random.sample(range(63), 3)) for _ in range(150)})
+    rows = spark.createDataFrame([*enumerate(bits)], "node long, bits long")
+    masks = simhash_dedup._masks(64, 2)
+    held = Counter()
+    for r in simhash_dedup._dealt(rows, 4, 2).collect():
+        held[r.lead, r.bucket] += int(((np.uint64(r.bits) ^ masks) >> np.uint64(64 - r.lead) == r.bucket).sum())
+    assert max(held.values()) <= 30_000
+    assert sum(held.values()) == len(bits) * len(masks)
+    joined = {r.node: r.component_id for r in components(fingerprint_links(rows, 4)).collect()}
+    assert [joined.get(i, i) for i in range(len(bits))] == brute_components(bits, 4)
+
+
 def test_near_copies_meet_and_others_do_not(spark):
     random.seed(4)
     long = [f"w{random.randrange(10**6)}" for _ in range(3000)]
