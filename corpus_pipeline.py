@@ -20,8 +20,14 @@ from freight_signals.session import work_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language and fill in missing languages."""
-    labelled = identify_languages(docs, fit_language_model(docs, F.lit(True))).where(F.col("lang_pred") != UNDETERMINED)
+    """Drop documents without a recognisable language and fill in missing languages.
+
+    If no document has a language to learn from, all texts with a letter stay.
+    """
+    model = fit_language_model(docs, F.lit(True))
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    labelled = identify_languages(docs, model).where(F.col("lang_pred") != UNDETERMINED)
     return labelled.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

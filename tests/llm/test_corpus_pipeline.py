@@ -31,3 +31,9 @@ def test_stages_take_effect(spark, scratch):
     assert all(r.lang == "en" and r.n_chars == len(r.text) for r in kept.values())
     packed = corpus_pipeline.run(spark, scratch)
     assert packed.select(F.countDistinct("doc_id")).first()[0] == len(kept)
+
+
+def test_texts_stay_without_any_known_language(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 !?", None), (3, None, None), (4, "слово", None)],
+                                 "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 4]
