@@ -10,7 +10,7 @@ instead of 2,081 variants); the bucket's task lays out the variants that fall
 into it.  The number of leading bits grows with the number of fingerprints, so
 a bucket keeps its size on average, and buckets that many close fingerprints
 fill are split by further bits until each fits.  Fingerprints that meet are
-linked to the smallest one, never to each other in pairs, and each bucket returns at
+linked to one of them, never to each other in pairs, and each bucket returns at
 most one link per fingerprint.
 """
 
@@ -139,14 +139,16 @@ def fingerprint_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) ->
         variants, owners = _colliding(bits, int(rows["bucket"].iloc[0]), width, masks, masks >> np.uint64(64 - width))
         if not len(variants):
             return pd.DataFrame({"node": nodes[:0], "other": nodes[:0]})
-        order = np.lexsort((owners, variants))
-        variants, owners = variants[order], owners[order]
+        # With an odd distance, two fingerprints at the full radius from a variant may be too far apart.  So all are linked to
+        # the smallest of those nearer to it; every pair within the distance has a variant to which one of the two is nearer.
+        far = np.bitwise_count(bits[owners] ^ variants) > max_distance // 2
+        order = np.lexsort((owners, far, variants))
+        variants, owners, far = variants[order], owners[order], far[order]
         first = np.flatnonzero(np.concatenate([[True], variants[1:] != variants[:-1]]))
-        least = np.repeat(owners[first], np.diff(np.append(first, len(owners))))
-        pairs = np.unique(owners * len(nodes) + least)
-        left, right = pairs // len(nodes), pairs % len(nodes)
-        near = np.bitwise_count(bits[left] ^ bits[right]) <= max_distance
-        roots = local_roots(len(nodes), left[near], right[near])
+        sizes = np.diff(np.append(first, len(owners)))
+        linked = np.repeat(~far[first], sizes)
+        pairs = np.unique(owners[linked] * len(nodes) + np.repeat(owners[first], sizes)[linked])
+        roots = local_roots(len(nodes), pairs // len(nodes), pairs % len(nodes))
         moved = np.flatnonzero(roots != np.arange(len(nodes)))
         return pd.DataFrame({"node": nodes[moved], "other": nodes[roots[moved]]})
 

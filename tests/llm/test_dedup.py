@@ -110,6 +110,14 @@ def test_no_link_is_missed(spark, distance):
     assert [joined.get(i, i) for i in range(len(bits))] == brute_components(bits, distance)
 
 
+def test_odd_distance_links_through_the_nearer_fingerprint(spark):
+    b = 0x0123456789ABCDEF
+    c = b ^ 0b111
+    bits = [b ^ 1 << 20, c ^ 1 << 30, b, c]
+    links = fingerprint_links(spark.createDataFrame([*enumerate(bits)], "node long, bits long"), 3)
+    assert {r.node: r.component_id for r in components(links).collect()} == {1: 0, 2: 0, 3: 0}
+
+
 def test_crowded_buckets_are_split(spark, monkeypatch):
     monkeypatch.setattr(simhash_dedup, "MOST_VARIANTS", 30_000)
     random.seed(15)
