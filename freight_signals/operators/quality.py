@@ -161,16 +161,20 @@ def check_accepted_values(wh) -> DataFrame:
     ])
 
 
+def _is_month(key: Column) -> Column:
+    """Is the YYYYMM key a month of the years 2000 to 2099?"""
+    return key.between(200001, 209912) & (key % 100).between(1, 12)
+
+
 def check_row_rules(wh) -> DataFrame:
     """Row-level expectations; NULL passes, NaN counts above every number."""
-    month = F.col("month_key")
     return _union([
         _one_pass(wh.fct_port_ops_daily, [
             ("fct_port_ops_daily: vessel_calls >= 0", _count_if(F.col("vessel_calls") < 0)),
             ("fct_port_ops_daily: source_record_count >= 1", _count_if(F.col("source_record_count") < 1))]),
         _one_pass(wh.fct_trade_monthly, [
             ("fct_trade_monthly: month_key valid",
-             _count_if(~(month.between(200001, 209912) & (month % 100).between(1, 12))))]),
+             _count_if(~_is_month(F.col("month_key"))))]),
         _one_pass(wh.fct_disruption_daily, [
             ("fct_disruption_daily: event_count >= 1", _count_if(F.col("event_count") < 1)),
             ("fct_disruption_daily: disruption_score >= 0", _count_if(F.col("disruption_score") < 0))]),
@@ -222,14 +226,19 @@ FRESHNESS_LIMITS = (
 
 
 def check_freshness_sla(wh, as_of: dt.datetime) -> DataFrame:
-    """Age of each source's latest loaded period, measured from the end of that period."""
+    """Age of each source's latest loaded period, measured from the end of that period.
+
+    Month keys that are no month, such as 202513, are passed over.
+    """
     parts = []
     for source, fact, key, limit in FRESHNESS_LIMITS:
-        latest = wh.model(fact).agg(F.max(key).cast("int").alias("latest_partition"))
+        loaded = wh.model(fact)
+        if key == "month_key":
+            loaded = loaded.where(_is_month(F.col(key)))
+        latest = loaded.agg(F.max(key).cast("int").alias("latest_partition"))
         if key == "date_key":
             end = F.date_add(key_to_date(F.col("latest_partition")), 1)
         else:
-            # A month key that is not a real month (such as 202513) has no end, so its age is NULL.
             first_day = key_to_date(F.col("latest_partition") * 100 + 1)
             end = F.add_months(first_day, 1)
         end_ts = end.cast("timestamp_ntz")

@@ -142,10 +142,11 @@ def _sla(source: str, fact: str, key: str, limit: float) -> str:
         end = f"CAST({_key_date('lp')} + INTERVAL 1 DAY AS TIMESTAMP)"
     else:
         end = f"CAST({_key_date('lp * 100 + 1')} + INTERVAL 1 MONTH AS TIMESTAMP)"
+    months = "WHERE month_key BETWEEN 200001 AND 209912 AND month_key % 100 BETWEEN 1 AND 12"
     age = f"CAST(date_diff('microsecond', {end}, TIMESTAMP '2025-12-01 00:00:00') AS DOUBLE) / 3600000000"
     return f"""SELECT '{source}' AS source_name, lp AS latest_partition, {age} AS age_hours,
   CAST({limit} AS DOUBLE) AS limit_hours, coalesce({age} < {limit}, false) AS passed
-FROM (SELECT CAST(max({key}) AS INTEGER) AS lp FROM {fact})"""
+FROM (SELECT CAST(max({key}) AS INTEGER) AS lp FROM {fact} {months if key == 'month_key' else ''})"""
 
 
 CHECK_FRESHNESS_SLA_SQL = _with(*_FACTS_AND_MART) + _union([

@@ -101,10 +101,11 @@ def test_freshness_and_sla(spark):
 
 
 def test_sla_of_an_invalid_or_missing_period(spark):
-    data = dict(CLEAN, trade_records=[(202513, "USA", "CHN", "01", "import", 5.0, 1.0, 1.0, "kg")], weather_daily=[])
+    trade = [(period, "USA", "CHN", "01", "import", 5.0, 1.0, 1.0, "kg") for period in (202510, 202513)]
+    data = dict(CLEAN, trade_records=trade, weather_daily=[])
     sla = {r.source_name: r for r in quality.check_freshness_sla(warehouse(spark, **data),
-                                                                 dt.datetime(2026, 3, 1)).collect()}
-    assert (sla["comtrade"].latest_partition, sla["comtrade"].age_hours, sla["comtrade"].passed) == (202513, None, False)
+                                                                 dt.datetime(2025, 12, 1)).collect()}
+    assert (sla["comtrade"].latest_partition, sla["comtrade"].age_hours, sla["comtrade"].passed) == (202510, 720.0, True)
     assert (sla["noaa"].latest_partition, sla["noaa"].age_hours, sla["noaa"].passed) == (None, None, False)
 
 
