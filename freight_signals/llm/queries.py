@@ -14,6 +14,7 @@ from freight_signals.llm.packing import pack_documents
 from freight_signals.llm.pii import KINDS, find_personal_data, span_labels
 from freight_signals.llm.quality import document_statistics, fit_quality_model, score_quality
 from freight_signals.llm.simhash_dedup import near_duplicates
+from freight_signals.llm.spelling import spelling_variants
 from freight_signals.llm.token_counts import token_counts
 from freight_signals.llm.wrappers import extract_main_text
 
@@ -86,3 +87,8 @@ def encode_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     return extract_main_text(_table(spark, tables_dir, "pages"))
+
+
+def group_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every frequent word with the form that it is probably a slip of."""
+    return spelling_variants(_table(spark, tables_dir, "documents"))
