@@ -13,10 +13,12 @@ from freight_signals.llm.merge_dropout import encode_documents
 from freight_signals.llm.packing import pack_documents
 from freight_signals.llm.pii import KINDS, find_personal_data, span_labels
 from freight_signals.llm.quality import document_statistics, fit_quality_model, score_quality
+from freight_signals.llm.secret_ledger import finding_labels, scan_history
 from freight_signals.llm.simhash_dedup import near_duplicates
 from freight_signals.llm.spelling import spelling_variants
 from freight_signals.llm.token_counts import token_counts
 from freight_signals.llm.wrappers import extract_main_text
+from freight_signals.session import work_folder
 
 # Reference SQL that a job can be compared with.
 __all__ = ["EXACT_DUPLICATES_SQL"]
@@ -92,3 +94,16 @@ def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every frequent word with the form that it is probably a slip of."""
     return spelling_variants(_table(spark, tables_dir, "documents"))
+
+
+def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and places of secrets in every document, scanned with a new ledger."""
+    ledger = f"{work_folder(spark, 'secrets')}/ledger"
+    found = scan_history(_table(spark, tables_dir, "documents"), F.col("doc_id"), ledger)
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
+
+    kinds = ("assign", "access", "hex")
+    return found.select(F.col("place").alias("doc_id"), *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+                        F.sha2(finding_labels(of_kind(*kinds)), 256).alias("base_sha256"), finding_labels(F.col("findings")).alias("spans"))

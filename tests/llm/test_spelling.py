@@ -46,7 +46,7 @@ def test_variants_equal_plain_comparison(spark):
     words = ["".join(rng.choices("abcÀéÿ", k=rng.choice((7, 7, 8, 9)))) for _ in range(60)]
     chain = ["harbour" + "s" * i for i in range(3)]
     texts = [" ".join(rng.choices(words, k=120)) for _ in range(20)]
-    texts += [" ".join([chain[0]] * 300 + [chain[1]] * 12)] * 9 + [chain[2]] * 4 + ["HARBOURİ Harbours, harbour-master x" + "y" * 5000, None, "", "1 2"]
+    texts += [" ".join([chain[0]] * 300 + [chain[1]] * 12)] * 9 + [chain[2]] * 8 + ["HARBOURİ Harbours, harbour-master x" + "y" * 5000, None, "", "1 2"]
     documents = [(i, text, "clash", 1) for i, text in enumerate(texts)] + [(None, texts[0], None, None)] * 2
     found = spelling_variants(spark.createDataFrame(documents, SCHEMA), one_in=5)
     assert found.columns == ["word", "form", "root", "n", "n_near", "form_n"]
