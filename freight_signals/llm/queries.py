@@ -17,6 +17,7 @@ from freight_signals.llm.secret_ledger import finding_labels, scan_history
 from freight_signals.llm.simhash_dedup import near_duplicates
 from freight_signals.llm.spelling import spelling_variants
 from freight_signals.llm.token_counts import token_counts
+from freight_signals.llm.whitening import whiten_vectors
 from freight_signals.llm.wrappers import extract_main_text
 from freight_signals.session import work_folder
 
@@ -107,3 +108,8 @@ def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     kinds = ("assign", "access", "hex")
     return found.select(F.col("place").alias("doc_id"), *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
                         F.sha2(finding_labels(of_kind(*kinds)), 256).alias("base_sha256"), finding_labels(F.col("findings")).alias("spans"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four leading whitened coordinates of every embedding."""
+    return whiten_vectors(_table(spark, tables_dir, "embeddings"), "embedding", ["vec_id"])
