@@ -43,6 +43,21 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return values
 
 
+def committed(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers of the complete ``<prefix>=<number>`` folders under ``folder``, ascending."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    numbers = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith(prefix + "=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            numbers.append(int(name[len(prefix) + 1:]))
+    return sorted(numbers)
+
+
 def move_partitions(spark: SparkSession, source: str, target: str, column: str) -> None:
     """Move the data files of each ``column=value`` folder under ``source`` to the same folder under ``target``."""
     jvm = spark.sparkContext._jvm

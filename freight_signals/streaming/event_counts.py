@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from freight_signals.schemas import EXPORT_LINES
 from freight_signals.sources.export import event_totals, line_groups
+from freight_signals.sources.lake import committed
 
 KEYS = ("date", "country_iso3", "event_code")
 TOTALS = T.StructType([
@@ -37,21 +38,6 @@ TOTALS = T.StructType([
 ])
 
 
-def _committed(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    """Batch ids of the complete ``<prefix>=<id>`` folders under ``folder``."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    ids = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith(prefix + "=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name[len(prefix) + 1:]))
-    return sorted(ids)
-
-
 def _delta_path(totals_path: str, batch_id: int) -> str:
     return f"{totals_path.rstrip('/')}/delta/batch={batch_id:012d}"
 
@@ -67,10 +53,10 @@ def batch_totals(lines: DataFrame) -> DataFrame:
 
 def running_totals(spark: SparkSession, totals_path: str, upto: int | None = None) -> DataFrame:
     """Totals per key over every committed batch up to ``upto`` (all when None)."""
-    snapshots = [s for s in _committed(spark, f"{totals_path.rstrip('/')}/snapshot", "upto")
+    snapshots = [s for s in committed(spark, f"{totals_path.rstrip('/')}/snapshot", "upto")
                  if upto is None or s <= upto]
     base = snapshots[-1] if snapshots else -1
-    deltas = [d for d in _committed(spark, f"{totals_path.rstrip('/')}/delta", "batch")
+    deltas = [d for d in committed(spark, f"{totals_path.rstrip('/')}/delta", "batch")
               if d > base and (upto is None or d <= upto)]
     paths = ([_snapshot_path(totals_path, base)] if snapshots else []) + [_delta_path(totals_path, d) for d in deltas]
     if not paths:
