@@ -99,20 +99,25 @@ def daily_disruption(event_groups: DataFrame) -> DataFrame:
     return scored.groupBy("date_key").agg(F.sum("_score").alias("score"))
 
 
-def daily_weather(stg_weather: DataFrame) -> DataFrame:
+def station_names(stg_weather: DataFrame) -> DataFrame:
+    """Per station: station_id and the number of names it has had."""
+    return stg_weather.select("station_id", "station_name").distinct().groupBy("station_id").agg(F.count(F.lit(1)).alias("names"))
+
+
+def daily_weather(stg_weather: DataFrame, names: DataFrame | None = None) -> DataFrame:
     """Per day: sum and number of anomaly scores over the rows of fct_weather_daily.
 
     A staged row appears in the fact once per name its station has, so it
-    counts with that multiplicity; the names per station come from a grouped
-    aggregate, not from the numbered dimension.  Columns: date_key,
-    score_sum, score_n.
+    counts with that multiplicity.  ``names`` are the station names of all
+    staged rows, where ``stg_weather`` is only a part of them.  Columns:
+    date_key, score_sum, score_n.
     """
-    names = stg_weather.select("station_id", "station_name").distinct().groupBy("station_id").agg(
-        F.count(F.lit(1)).alias("_names"))
+    if names is None:
+        names = station_names(stg_weather)
     score = weather_anomaly_score(F.col("temp_avg_c"), F.col("precipitation_mm"), F.col("wind_avg_mps"),
                                   F.col("storm_flag"))
     # One row per station day before the join, so a station with many rows costs no more than its days.
     days = stg_weather.groupBy("date_key", "station_id").agg(F.sum(score).alias("_s"), F.count(F.lit(1)).alias("_n"))
     return days.join(names, "station_id").groupBy("date_key").agg(
-        F.sum(F.col("_s") * F.col("_names")).alias("score_sum"),
-        F.sum(F.col("_n") * F.col("_names")).cast("double").alias("score_n"))
+        F.sum(F.col("_s") * F.col("names")).alias("score_sum"),
+        F.sum(F.col("_n") * F.col("names")).cast("double").alias("score_n"))

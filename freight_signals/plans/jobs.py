@@ -136,18 +136,12 @@ def ingest_events(spark: SparkSession, lines: DataFrame, lake_root: str, first:
 
 def refresh_warehouse(spark: SparkSession, lake_root: str, warehouse_root: str,
                       cfg: StrainConfig | None = None) -> DataFrame:
-    """Rebuild every dimension, fact and mart from the raw lake, replacing the previous build.
+    """Rebuild every staging model, dimension, fact and mart from the raw lake and publish them for SQL.
 
-    Returns one row per published model with its path and row count.
+    The previous build stays readable until the new one is complete, and after
+    a failure.  Returns model_name, kind and row_count of every model.
     """
-    wh = Warehouse.from_lake(spark, lake_root, cfg)
-    paths = wh.publish(warehouse_root)
-    counts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(name).alias("model"), F.lit(path).alias("path"), "rows") for name, path in paths.items()]
-    out = counts[0]
-    for part in counts[1:]:
-        out = out.unionByName(part)
-    return out
+    return Warehouse.from_lake(spark, lake_root, cfg).publish_sql(warehouse_root)
 
 
 def ingest_source(spark: SparkSession, source: str, landed_responses: DataFrame, export_lines: DataFrame,

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from freight_signals.config import StrainConfig
 from freight_signals.operators import dims, facts, marts, staging
 from freight_signals.session import checkpoint_root
-from freight_signals.sources.lake import read_table
+from freight_signals.sources.lake import committed, read_table
 
 # Models in dependency order.
 STAGING = ("stg_port_ops_daily", "stg_trade_monthly", "stg_event_daily", "stg_weather_daily")
@@ -40,6 +40,17 @@ CLUSTER_KEYS = {
     "mart_event_impact_windows": "event_date_key",
 }
 MODELS = STAGING + TABLE_MODELS
+# Folder that records the tables of each complete build.
+_RECORDS = "builds"
+
+
+def latest_build(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The tables of the last complete build under ``root`` by model name; none before the first build."""
+    builds = committed(spark, f"{root.rstrip('/')}/{_RECORDS}", "build")
+    if not builds:
+        return {}
+    tables = spark.read.parquet(f"{root.rstrip('/')}/{_RECORDS}/build={builds[-1]}").collect()
+    return {row["model_name"]: spark.read.parquet(row["path"]) for row in tables}
 
 
 class Warehouse:
@@ -79,6 +90,11 @@ class Warehouse:
         """A build for the trade of the configured reporter only."""
         return self._limited(trade_records=F.col("reporter_iso3") == self.cfg.reporter, event_daily=F.lit(False))
 
+    def with_models(self, **models: DataFrame) -> Warehouse:
+        """Use the given tables in place of the models that this build would make of its raw rows."""
+        self._models |= models
+        return self
+
     def model(self, name: str) -> DataFrame:
         if name not in self._models:
             if name not in MODELS and name not in _DERIVED:
@@ -129,11 +145,16 @@ class Warehouse:
         """Publish all models under their names for SQL: staging models as views, the others as tables.
 
         The tables are written to a new folder under ``out_root``.  Only when
-        all are complete do the names switch to them, so a build that fails
-        leaves the previous one readable.  Returns model_name, kind and
-        row_count of every model.
+        all are complete is the build recorded, and then the names switch to its
+        tables, so a build that fails leaves the previous one readable.  Readers
+        that need all models from one build take them from ``latest_build``.
+        Returns model_name, kind and row_count of every model.
         """
-        paths = self.publish(f"{out_root.rstrip('/')}/build-{uuid.uuid4().hex[:12]}")
+        root = out_root.rstrip("/")
+        paths = self.publish(f"{root}/build-{uuid.uuid4().hex[:12]}")
+        number = max(committed(self.spark, f"{root}/{_RECORDS}", "build"), default=0) + 1
+        self.spark.createDataFrame(list(paths.items()), "model_name string, path string").coalesce(1).write.mode("overwrite").parquet(
+            f"{root}/{_RECORDS}/build={number}")
         for name in STAGING:
             self.model(name).createOrReplaceTempView(name)
         for name, path in paths.items():
@@ -205,7 +226,10 @@ class Warehouse:
         return facts.daily_disruption(self.model("event_day_groups"))
 
     def _build_daily_weather(self) -> DataFrame:
-        return facts.daily_weather(self.model("stg_weather_daily"))
+        return facts.daily_weather(self.model("stg_weather_daily"), self.model("station_names"))
+
+    def _build_station_names(self) -> DataFrame:
+        return facts.station_names(self.model("stg_weather_daily"))
 
     def _build_trailing_disruption(self) -> DataFrame:
         return marts.trailing_disruption(self.model("fct_port_ops_daily"), self.model("daily_disruption"), self.cfg)
@@ -236,4 +260,4 @@ class Warehouse:
 
 # Intermediate results that are not published as tables.
 GROUPS = ("port_day_groups", "trade_month_groups", "event_day_groups")
-_DERIVED = GROUPS + ("daily_disruption", "daily_weather", "trailing_disruption", "trailing_weather", "trade_growth", "monthly_context")
+_DERIVED = GROUPS + ("station_names", "daily_disruption", "daily_weather", "trailing_disruption", "trailing_weather", "trade_growth", "monthly_context")
