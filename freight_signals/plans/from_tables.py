@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from freight_signals.config import StrainConfig
 from freight_signals.operators import normalize, quality
-from freight_signals.plans import reconcile, reports, studies
+from freight_signals.plans import port_names, port_series, reconcile, reports, studies
 from freight_signals.plans.warehouse import Warehouse
 from freight_signals.session import checkpoint_root, work_folder
 from freight_signals.sources import export, lake, landed
@@ -284,6 +284,50 @@ def disruption_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return studies.disruption_lag_profile(wh.port_day_groups, wh.daily_disruption)
 
 
+def strain_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dates on which each port's own congestion moved to a lasting new level."""
+    return port_series.strain_change_points(studies.port_pressure(_warehouse(spark, tables_dir).port_day_groups))
+
+
+def forecast_port_teu(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each port's daily throughput for the next four weeks, with a backtest on the last four."""
+    wh = _warehouse(spark, tables_dir)
+    last = wh.raw["port_ops"].agg(F.max("date")).first()[0]
+    return port_series.forecast_port_teu(port_series.throughput(wh.port_day_groups), last)
+
+
+def disruption_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each country's episodes of unusually strong disruption."""
+    return studies.disruption_episodes(_warehouse(spark, tables_dir).with_stored_groups(["event_day_groups"]).event_day_groups)
+
+
+def strain_input_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Age of the newest successful load of each strain input on every port day."""
+    return studies.strain_input_age(*(lake.read_table(spark, tables_dir, name) for name in ("port_ops", "load_manifests")))
+
+
+def vessel_wait_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical and extreme vessel waits per port and period, from stored daily summaries."""
+    path = f"{work_folder(spark, 'wait-summaries')}/days"
+    studies.daily_wait_summaries(lake.read_table(spark, tables_dir, "port_ops")).write.parquet(path)
+    return studies.vessel_wait_percentiles(spark.read.parquet(path))
+
+
+def trade_dependency_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much world trade in each commodity depends on each country."""
+    return studies.trade_dependency_rank(lake.read_table(spark, tables_dir, "trade_records"))
+
+
+def commodity_tree_trade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly trade of each country at every level of the commodity tree."""
+    return studies.commodity_tree_trade(*(lake.read_table(spark, tables_dir, name) for name in ("trade_records", "hs_nomenclature")))
+
+
+def resolve_port_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The listed port behind every spelling of a port name in the feed."""
+    return port_names.resolve_port_names(*(lake.read_table(spark, tables_dir, name) for name in ("port_ops", "port_list")))
+
+
 # quality
 
 
@@ -411,6 +455,13 @@ def read_event_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export.read_event_export(lines)
 
 
+def read_export_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the landed export archives; the others are in the view unreadable_export_archives."""
+    archives = _input(spark, tables_dir, "export_archives")
+    _reported(export.unreadable_archives(archives), "unreadable_export_archives")
+    return export.unpack_archives(archives)
+
+
 def conform_to_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Port record fields coerced to the lake types."""
     return normalize.conform_to_schema(landed.port_records(_input(spark, tables_dir, "landed_responses")))

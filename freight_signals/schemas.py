@@ -75,6 +75,32 @@ EXPORT_LINES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+EXPORT_ARCHIVES = T.StructType([
+    T.StructField("archive_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("file_date", T.DateType()),
+    T.StructField("landed_at", T.TimestampNTZType()),
+    T.StructField("content", T.BinaryType()),
+])
+
+PORT_LIST = T.StructType([
+    T.StructField("entry_id", T.LongType()),
+    T.StructField("port_code", T.StringType()),
+    T.StructField("port_name", T.StringType()),
+    T.StructField("other_names", T.ArrayType(T.StringType())),
+    T.StructField("country_iso3", T.StringType()),
+    T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()),
+    T.StructField("timezone", T.StringType()),
+])
+
+HS_NOMENCLATURE = T.StructType([
+    T.StructField("node_id", T.LongType()),
+    T.StructField("parent_id", T.LongType()),
+    T.StructField("hs_code", T.StringType()),
+    T.StructField("description", T.StringType()),
+])
+
 # Raw lake tables, their schema and the column that names their partition.
 LAKE_TABLES = {
     "port_ops": PORT_OPS,
@@ -87,6 +113,9 @@ LAKE_TABLES = {
 INPUT_TABLES = {
     "landed_responses": LANDED_RESPONSES,
     "export_lines": EXPORT_LINES,
+    "export_archives": EXPORT_ARCHIVES,
+    "port_list": PORT_LIST,
+    "hs_nomenclature": HS_NOMENCLATURE,
 }
 
 ALL_TABLES = {**LAKE_TABLES, **INPUT_TABLES}

@@ -17,13 +17,18 @@ lines; everything after that is Spark expressions.
 
 from __future__ import annotations
 
+import codecs
 import datetime as dt
 import gzip
 import io
+import lzma
 import posixpath
+import struct
 import zipfile
+import zlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -88,6 +93,75 @@ def read_export_archives(spark: SparkSession, path: str, glob: str = "*.export.C
     return lines.select("file_name", day.alias("file_date"), "line_no", "line")
 
 
+ARCHIVE_LINES = pa.schema([("archive_id", pa.int64()), ("file_name", pa.string()), ("file_date", pa.date32()), ("line_no", pa.int32()), ("line", pa.string())])
+
+
+def _single_file(content: bytes | None) -> tuple[zipfile.ZipFile, zipfile.ZipInfo]:
+    """The only file of a zip archive; a ValueError tells what is wrong with the archive."""
+    if content is None:
+        raise ValueError("no content")
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    files = [member for member in archive.infolist() if not member.is_dir()]
+    if len(files) != 1:
+        raise ValueError(f"holds {len(files)} files")
+    return archive, files[0]
+
+
+def archive_fault(content: bytes | None) -> str | None:
+    """Why an archive can't be read as one UTF-8 text file, or None; it is unpacked piece by piece."""
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    try:
+        archive, member = _single_file(content)
+        with archive.open(member) as file:
+            while piece := file.read(1 << 20):
+                decoder.decode(piece)
+        decoder.decode(b"", final=True)
+    except UnicodeDecodeError:
+        return "not UTF-8 text"
+    # Damaged bytes can surface as any of these.
+    except (ValueError, zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, NotImplementedError, RuntimeError, struct.error) as fault:
+        return str(fault) or type(fault).__name__
+    return None
+
+
+def _archive_lines(batches: Iterator[pa.RecordBatch], lines_per_batch: int) -> Iterator[pa.RecordBatch]:
+    """Lines of the readable archives, in bounded batches."""
+    for batch in batches:
+        for archive_id, name, day, content in zip(*(batch[column] for column in ("archive_id", "file_name", "file_date", "content")), strict=True):
+            if archive_fault(content.as_py()) is not None:
+                continue
+            archive, member = _single_file(content.as_py())
+            with archive.open(member) as file:
+                numbered = ((number, line.removesuffix(b"\n").removesuffix(b"\r")) for number, line in enumerate(file, start=1))
+                for chunk in batched(((number, line.decode()) for number, line in numbered if line), lines_per_batch):
+                    numbers, lines = zip(*chunk, strict=True)
+                    n = len(lines)
+                    yield pa.RecordBatch.from_arrays([pa.array([value.as_py()] * n, field.type) for value, field in zip((archive_id, name, day), ARCHIVE_LINES)]
+                                                     + [pa.array(numbers, pa.int32()), pa.array(lines, pa.string())], schema=ARCHIVE_LINES)
+
+
+def unpack_archives(archives: DataFrame, lines_per_batch: int = LINES_PER_BATCH) -> DataFrame:
+    """Lines of landed zip archives: archive_id, file_name, file_date, line_no and line.
+
+    An archive that holds other than one sound UTF-8 file gives no lines at all;
+    ``unreadable_archives`` lists those.  Empty lines are counted but left out.
+    """
+    return archives.select("archive_id", "file_name", "file_date", "content").mapInArrow(
+        partial(_archive_lines, lines_per_batch=lines_per_batch), "archive_id long, file_name string, file_date date, line_no int, line string")
+
+
+def _archive_faults(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        reasons = pa.array([archive_fault(content.as_py()) for content in batch["content"]], pa.string())
+        yield pa.RecordBatch.from_arrays([batch["archive_id"], batch["file_name"], reasons], ["archive_id", "file_name", "reason"])
+
+
+def unreadable_archives(archives: DataFrame) -> DataFrame:
+    """Each archive that can't be read, with the reason."""
+    return archives.select("archive_id", "file_name", "content").mapInArrow(
+        _archive_faults, "archive_id long, file_name string, reason string").where("reason IS NOT NULL")
+
+
 def _in_range(lines: DataFrame, first: dt.date | None, last: dt.date | None) -> DataFrame:
     if first is not None:
         lines = lines.where(F.col("file_date") >= F.lit(first))
