@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freight_signals.llm.common import stored, text_or_empty
+from freight_signals.llm.spans import match_spans, once, part_of, running, text_pieces, touching
 
 KINDS = ("email", "ip", "card", "phone")
 # A match can only begin where a run of its first characters begins, or where the last match ended.
@@ -41,6 +42,7 @@ _PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 CONTEXT_CHARS = 24
 CONTEXT_WORDS = r"(?i)(phone|tel|fax|call|mobile|card|account|iban|mail|contact|address)"
 SPAN = "struct<start:int,end:int,value:string,before:string,after:string>"
+PROPOSAL = SPAN.replace(">", ",touches:boolean>")
 FEATURES = ("digits", "separators", "first_group", "last_group", "letters", "before", "after", "context")
 TREES = 20
 PRECISION = 0.95
@@ -57,42 +59,36 @@ def _holds(kind: str, value: Column) -> Column:
             "card": digits.between(13, 19) & F.call_function("luhn_check", _digits(value)), "phone": digits.between(9, 15)}[kind]
 
 
-def _located(matches: Column, gaps: Column) -> Column:
-    """Matches with their code-point positions, from the texts between them."""
-    n = F.size(matches)
-    parts = F.arrays_zip(F.slice(gaps, F.lit(1), n).alias("gap"), matches.alias("value"), F.slice(gaps, F.lit(2), n).alias("next"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-
-    def add(done: Column, part: Column) -> Column:
-        begin = done["at"] + F.char_length(part["gap"])
-        end = begin + F.char_length(part["value"])
-        span = F.struct(begin.alias("start"), end.alias("end"), part["value"].alias("value"),
-                        F.right(part["gap"], F.lit(CONTEXT_CHARS)).alias("before"), F.left(part["next"], F.lit(1)).alias("after"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
-
-    return F.aggregate(parts, start, add, lambda done: done["spans"])
+def _located(kind: str) -> Column:
+    """Matches of a kind's pattern with their places and surroundings."""
+    return F.transform(match_spans(F.col(kind), PATTERNS[kind]), lambda match: F.struct(
+        match["start"].alias("start"), match["end"].alias("end"), match["value"].alias("value"),
+        F.right(match["gap"], F.lit(CONTEXT_CHARS)).alias("before"), F.left(match["next"], F.lit(1)).alias("after")))
 
 
 def find_spans(rows: DataFrame) -> DataFrame:
     """Checked spans and proposals of every whole text.
 
     ``rows`` has a struct ``document``, which is passed on, and ``text``.  The
-    result has an array column for each pattern.
+    result has an array column for each pattern; proposals also tell whether
+    they touch a checked span.
     """
     # Texts without any digit or sign of an address skip the patterns.
     sign = {"email": "@", "address": r"@|\(at\)|\[at\]"}
     possible = rows.select("document", *(
         F.when(F.col("text").rlike(sign.get(kind, "[0-9]")), F.col("text")).alias(kind) for kind in PATTERNS))
-    cut = possible.select("document", *(column for kind, pattern in PATTERNS.items() for column in (
-        F.regexp_extract_all(kind, F.lit(pattern), F.lit(0)).alias(kind), F.split(kind, pattern, -1).alias(f"{kind}_gaps"))))
-    placed = cut.select("document", *(F.when(F.size(kind) > 0, _located(F.col(kind), F.col(f"{kind}_gaps"))).alias(kind)
-                                      for kind in PATTERNS))
     none = F.array().cast(f"array<{SPAN}>")
 
     def valid(kind: str) -> Column:
-        return F.filter(kind, lambda span: _holds(kind, span["value"])) if kind in KINDS else F.col(kind)
+        return F.filter(_located(kind), lambda span: _holds(kind, span["value"])) if kind in KINDS else _located(kind)
+
+    placed = possible.select("document", *(F.coalesce(valid(kind), none).alias(kind) for kind in PATTERNS))
+
+    def marked(proposals: Column) -> Column:
+        return F.zip_with(proposals, touching(proposals, F.concat(*KINDS)), lambda span, touches: span.withField("touches", touches))
 
-    return placed.select("document", *(F.coalesce(valid(kind), none).alias(kind) for kind in PATTERNS))
+    return placed.select("document", *KINDS, *(
+        F.when(F.size(kind) > 0, marked(F.col(kind))).otherwise(F.array().cast(f"array<{PROPOSAL}>")).alias(kind) for kind in GENERATORS))
 
 
 def _character_class(char: Column) -> Column:
@@ -111,10 +107,6 @@ def _features(span: Column) -> list[Column]:
             _character_class(span["after"]), span["before"].rlike(CONTEXT_WORDS).cast("int")]
 
 
-def _overlaps(span: Column, others: Column) -> Column:
-    return F.exists(others, lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
-
-
 @dataclass
 class Node:
     """A leaf with a value, or a question: is the feature at most the bound?"""
@@ -180,10 +172,8 @@ def fit_span_model(found: DataFrame) -> SpanModel | None:
     Half of the documents fit the trees, the others set the threshold.  Returns
     None if no threshold reaches PRECISION; then no proposal is selected.
     """
-    checked = F.concat(*KINDS)
-    proposals = found.withColumn("checked", checked).select(
-        (F.xxhash64("document.doc_id") % 2 == 0).alias("fits"), "checked", F.explode(F.concat(*GENERATORS)).alias("span"))
-    counts = proposals.select("fits", _overlaps(F.col("span"), F.col("checked")).cast("int").alias("hit"), *(
+    proposals = found.select((F.xxhash64("document.doc_id") % 2 == 0).alias("fits"), F.explode(F.concat(*GENERATORS)).alias("span"))
+    counts = proposals.select("fits", F.col("span.touches").cast("int").alias("hit"), *(
         f.alias(name) for f, name in zip(_features(F.col("span")), FEATURES, strict=True))).groupBy("fits", *FEATURES).agg(
         F.sum("hit").alias("hits"), F.count(F.lit(1)).alias("rows")).orderBy("fits", *FEATURES).collect()
     fit, held = (np.array([row[1:] for row in counts if row["fits"] == side], dtype=np.int64).reshape(-1, len(FEATURES) + 2)
@@ -202,9 +192,8 @@ def fit_span_model(found: DataFrame) -> SpanModel | None:
 
 def select_spans(found: DataFrame, model: SpanModel | None) -> DataFrame:
     """document, an array per checked kind, and ``other``: selected proposals that touch no checked span."""
-    proposed = found.withColumn("checked", F.concat(*KINDS))
-    loose = F.filter(F.concat(*GENERATORS), lambda s: ~_overlaps(s, F.col("checked")) & (model.selects(s) if model else F.lit(False)))
-    return proposed.select("document", *KINDS, F.array_sort(loose).alias("other"))
+    loose = F.filter(F.concat(*GENERATORS), lambda s: ~s["touches"] & (model.selects(s) if model else F.lit(False)))
+    return found.select("document", *KINDS, F.array_sort(loose).alias("other"))
 
 
 def _stored_spans(documents: DataFrame) -> DataFrame:
@@ -235,13 +224,17 @@ def redacted(text: Column, spans: Column) -> Column:
 
     ``spans`` is sorted by start and has the fields start, end and kind.
     """
-    def covered(i: Column) -> Column:
-        return F.coalesce(F.array_max(F.transform(F.slice(spans, F.lit(1), i), lambda s: s["end"])), F.lit(0))
+    def replaced(pieces: Column, ends: Column) -> Column:
+        # How far the spans before each one reach.
+        def covered(i: Column) -> Column:
+            return F.when(i > 0, F.get(ends, i - 1)).otherwise(0)
+
+        parts = F.transform(spans, lambda s, i: F.when(s["start"] >= covered(i), F.concat(
+            part_of(pieces, covered(i), s["start"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise(""))
+        return F.concat(F.array_join(parts, ""), part_of(pieces, F.element_at(ends, -1), F.char_length(text)))
 
-    pieces = F.transform(spans, lambda s, i: F.when(s["start"] >= covered(i), F.concat(
-        F.substring(text, covered(i) + 1, s["start"] - covered(i)), F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise(""))
-    rest = F.substring(text, covered(F.size(spans)) + 1, F.char_length(text))
-    return F.when(F.size(spans) > 0, F.concat(F.array_join(pieces, ""), rest)).otherwise(text)
+    reach = running(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+    return F.when(F.size(spans) > 0, once(text_pieces(text), lambda pieces: once(reach, lambda ends: replaced(pieces, ends)))).otherwise(text)
 
 
 def redact_documents(documents: DataFrame) -> DataFrame:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from freight_signals.llm.pii import KINDS, Node, boost, find_personal_data, redact_documents, span_labels
+from freight_signals.llm.spans import part_of, running, text_pieces, touching
 from freight_signals.llm.wrappers import extract_main_text, infer_wrapper, main_text
 
 # The checked formats as plain patterns, and what a match must fulfil.
@@ -95,3 +97,30 @@ def test_template_text_without_an_article_element(spark):
     assert (texts[10], texts[11], texts[12], texts[14]) == ("", "", "alone", "a < b <")
     assert all(r.n_chars == len(r.text) for r in found)
     assert texts[13].count("word") == 100_000
+
+
+def test_text_with_very_many_addresses(spark):
+    n = 50_000
+    rows = [(1, "é a.b@example.org, " * n), (2, "call 020 7946 0000 or +44 20 7946 0000")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r for r in find_personal_data(docs).select("doc_id", F.size("email").alias("n"), F.get("email", F.lit(n - 1))["start"].alias("last")).collect()}
+    assert (found[1].n, found[1].last) == (n, 19 * (n - 1) + 2)
+    assert redact_documents(docs.where("doc_id = 1")).first().text == "é [EMAIL], " * n
+
+
+def test_span_helpers_equal_plain_loops(spark):
+    rng = random.Random(8)
+    rows = []
+    for length in (0, 1, 5, 300):
+        cuts = sorted(rng.sample(range(1000), 2 * length))
+        spans = [tuple(cuts[i:i + 2]) for i in range(0, len(cuts), 2)]
+        others = [(start, start + rng.randrange(1, 9)) for start in rng.choices(range(1000), k=length // 2)]
+        rows.append((spans, others, "".join(rng.choices("aé🙂", k=9000))))
+    table = spark.createDataFrame(rows, "spans array<struct<start:int,end:int>>, others array<struct<start:int,end:int>>, text string")
+    found = table.select("spans", "others", "text", F.when(F.size("spans") > 0, touching(F.col("spans"), F.col("others"))).alias("touches"),
+                         part_of(text_pieces(F.col("text")), F.lit(4000), F.lit(8192)).alias("part"),
+                         running(F.transform("others", lambda o: o["end"]), lambda a, b: F.greatest(a, b)).alias("reach")).collect()
+    for row in found:
+        assert (row.touches or []) == [any(o.start < s.end and s.start < o.end for o in row.others) for s in row.spans]
+        assert row.part == row.text[4000:8192]
+        assert (row.reach or []) == list(accumulate((o.end for o in row.others), max))
