@@ -1,12 +1,15 @@
 """Main text of web pages, found with a page template inferred for each host.
 
-Pages of one host come from few templates.  Their token streams are aligned one
-after another into a union-free regular expression (Crescenzi et al., 2001): an
-element that only some pages have becomes optional, elements that follow each
-other in the same form become a repeated group, and text that differs becomes a
-slot.  The finished wrapper says for each place in the page whether its text
-belongs to the article.  It is learned from a bounded number of pages per host
-and applied to every page.
+Pages of one host come from few templates.  Their streams of text blocks are aligned
+one after another into a union-free regular expression (Crescenzi et al., 2001): text
+that all pages share at a place stays as part of the template, text that differs
+becomes a slot, a block that only some pages have becomes optional, and slots of the
+same place in a row become a repeated group.  Such wrappers can be aligned with each
+other like pages, so each task makes one per host from all its pages, and only these
+small wrappers are brought together.
+
+The article is what stands in slots, apart from what tags and names mark as menus,
+notices, comments and the like.
 """
 
 from __future__ import annotations
@@ -14,22 +17,30 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
-from functools import lru_cache
+from functools import lru_cache, reduce
+from hashlib import blake2b
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freight_signals.llm.common import stored
-
-SAMPLE_PAGES = 12
-LONGEST_GROUP = 3
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
-    | <(?P<raw>script|style|noscript|template|textarea|select|svg|iframe|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
-    | <(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>
+from freight_signals.session import work_folder
+
+# Text belongs to the template once this many different pages share it.
+SUPPORT = 3
+# Most template texts per slot.
+MOST_SHARED = 3
+# Wrappers of one host are first joined in this many groups.
+MERGE_SALTS = 64
+# A quote opens a value only after an equals sign.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+"""
+TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)
+    | <svg\b(?:[^>"'/]++|"[^"]*+"|'[^']*+'|/(?!>))*+/>
+    | <(?P<raw>script|style|noscript|template|textarea|select|svg|iframe|title)\b{_ATTRIBUTES}>.*?(?:</(?P=raw)\s*>|\Z)
+    | <(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>{_ATTRIBUTES})>
     | <[!?][^>]*>""", re.S | re.I | re.X)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -46,29 +57,29 @@ BESIDE_NAMES = re.compile(
 
 
 @dataclass
-class Element:
-    """A place in a page or wrapper: its tag with class names, and what it holds."""
+class Block:
+    """A block of text and the keys of the block elements around it: their tags with class names."""
 
-    key: str
-    children: list[Element] = field(default_factory=list)
-    text: str = ""
-    varies: bool = False
-    optional: bool = False
-    repeated: bool = False
+    path: tuple[str, ...]
+    text: str
 
 
 @dataclass
-class Block:
-    """A block of text, the keys of the block elements around it, and where in the page each of these begins."""
+class Item:
+    """A place in a wrapper: the digest of its text, or None for a slot.
 
-    path: tuple[str, ...]
-    begins: tuple[int, ...]
-    text: str
+    ``pages`` are digests of up to SUPPORT different pages that have the item.
+    """
+
+    place: str
+    text: str | None
+    optional: bool = False
+    pages: frozenset[str] = frozenset()
 
 
 def text_blocks(page: str) -> Iterator[Block]:
     """The blocks of text in page order."""
-    path: list[tuple[str, str, int]] = []
+    path: list[tuple[str, str]] = []
     pieces: list[str] = []
     at = 0
 
@@ -76,7 +87,7 @@ def text_blocks(page: str) -> Iterator[Block]:
         text = " ".join("".join(pieces).split())
         pieces.clear()
         if text:
-            yield Block(tuple(key for _, key, _ in path), tuple(begin for _, _, begin in path), text)
+            yield Block(tuple(key for _, key in path), text)
 
     for token in TOKEN.finditer(page):
         if token.start() > at:
@@ -89,122 +100,175 @@ def text_blocks(page: str) -> Iterator[Block]:
             continue
         yield from block()
         if token["end"]:
-            open_ = [n for n, _, _ in path]
+            open_ = [n for n, _ in path]
             if name in open_:
                 del path[len(open_) - 1 - open_[::-1].index(name):]
         elif name not in VOID:
             if path and path[-1][0] in SELF_ENDING.get(name, ()) or path and path[-1][0] == "p":
                 path.pop()
             names = " ".join(filter(None, (part for found in NAMES.findall(token["attributes"]) for part in found)))
-            path.append((name, f"{name} {names}".strip(), token.start()))
+            path.append((name, f"{name} {names}".strip()))
     pieces.append(html.unescape(page[at:]))
     yield from block()
 
 
-def page_tree(page: str) -> Element:
-    """The page as nested elements, repeated groups already folded."""
-    root = Element("")
-    open_: list[tuple[int, Element]] = [(-1, root)]
-    for block in text_blocks(page):
-        shared = 0
-        while shared < min(len(block.begins), len(open_) - 1) and open_[shared + 1][0] == block.begins[shared]:
-            shared += 1
-        del open_[shared + 1:]
-        for key, begin in zip(block.path[shared:], block.begins[shared:], strict=True):
-            element = Element(key)
-            open_[-1][1].children.append(element)
-            open_.append((begin, element))
-        place = open_[-1][1]
-        place.varies |= bool(place.text) and place.text != block.text
-        place.text = block.text
-    return _folded(root)
-
-
-def _folded(element: Element) -> Element:
-    """Turn children that follow each other in the same form into repeated groups."""
-    kept: list[Element] = []
-    for child in map(_folded, element.children):
-        kept.append(child)
-        for n in range(1, LONGEST_GROUP + 1):
-            if len(kept) >= 2 * n and [e.key for e in kept[-2 * n:-n]] == [e.key for e in kept[-n:]]:
-                kept[-2 * n:] = [aligned(a, b) for a, b in zip(kept[-2 * n:-n], kept[-n:], strict=True)]
-                for group_member in kept[-n:]:
-                    group_member.repeated = True
-                break
-    element.children = kept
-    return element
-
-
-def aligned(a: Element, b: Element) -> Element:
-    """The simplest wrapper that matches what either of two elements of the same key matches."""
-    children: list[Element] = []
-    for how, a0, a1, b0, b1 in SequenceMatcher(None, [e.key for e in a.children], [e.key for e in b.children], False).get_opcodes():
-        if how == "equal":
-            children += [aligned(x, y) for x, y in zip(a.children[a0:a1], b.children[b0:b1], strict=True)]
+def _digest(text: str) -> str:
+    return blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).hexdigest()
+
+
+def _place(path: tuple[str, ...]) -> str:
+    return json.dumps(path, ensure_ascii=False)
+
+
+def page_items(blocks: list[Block]) -> list[Item]:
+    """A page as a wrapper of its own."""
+    page = frozenset((_digest("\n".join(block.text for block in blocks)),))
+    return _folded(Item(_place(block.path), _digest(block.text), pages=page) for block in blocks)
+
+
+def page_kind(blocks: list[Block]) -> str:
+    """Where the longest block stands; pages of another kind, such as lists or error pages, have a template of their own."""
+    return _place(max(blocks, key=lambda block: len(block.text)).path) if blocks else ""
+
+
+def _folded(items: Iterable[Item]) -> list[Item]:
+    """Turn slots of one place that follow each other into a repeated slot, with what only some pages have among them."""
+    kept: list[Item] = []
+    for item in items:
+        last = kept[-1] if kept else None
+        if last and last.place == item.place and (
+                last.text == item.text or None in (last.text, item.text) and all(i.text is None or i.optional for i in (last, item))):
+            kept[-1] = Item(item.place, last.text if last.text == item.text else None, last.optional and item.optional, last.pages | item.pages)
         else:
-            for only in a.children[a0:a1] + b.children[b0:b1]:
-                only.optional = True
-                children.append(only)
-    return Element(a.key, children, a.text or b.text, a.varies or b.varies or a.text != b.text, a.optional or b.optional, a.repeated or b.repeated)
+            kept.append(item)
+    return kept
+
+
+def aligned(a: list[Item], b: list[Item]) -> list[Item]:
+    """The simplest wrapper that matches what either of two wrappers matches."""
+    def both(x: Item, y: Item) -> Item:
+        return Item(x.place, x.text if x.text == y.text else None, x.optional or y.optional, frozenset(sorted(x.pages | y.pages)[:SUPPORT]))
 
+    def matched(x: list[Item], y: list[Item], keys: list) -> Iterator[Item]:
+        key, *rest = keys
+        for how, x0, x1, y0, y1 in SequenceMatcher(None, [key(i) for i in x], [key(i) for i in y], autojunk=False).get_opcodes():
+            if how == "equal":
+                yield from map(both, x[x0:x1], y[y0:y1])
+            elif rest:
+                yield from matched(x[x0:x1], y[y0:y1], rest)
+            else:
+                yield from (Item(i.place, i.text, True, i.pages) for i in x[x0:x1] + y[y0:y1])
 
+    # Equal texts hold the streams together; between them equal places do.
+    return _folded(matched(a, b, [lambda i: (i.place, i.text), lambda i: i.place]))
+
+
+@dataclass
+class Wrapper:
+    """The wrapper of one host, as far as it has been aligned."""
+
+    items: list[Item] | None = None
+    known: dict[tuple, set] = field(default_factory=dict)
+
+    def add(self, items: list[Item]) -> None:
+        """Align with a page; pages of a form that SUPPORT different ones had change nothing and are passed over."""
+        if self.items is None:
+            self.items = items
+            return
+        texts = {(i.place, i.text) for i in self.items if i.text}
+        labels = [(i.place, i.text if (i.place, i.text) in texts else None) for i in items]
+        form = tuple(label for n, label in enumerate(labels) if n == 0 or label != labels[n - 1])
+        pages = self.known.setdefault(form, set())
+        if len(pages) >= SUPPORT:
+            return
+        pages |= {page for item in items[:1] for page in item.pages}
+        joined = aligned(self.items, items)
+        if [(i.place, i.text, i.optional) for i in joined] != [(i.place, i.text, i.optional) for i in self.items]:
+            self.known.clear()
+        self.items = joined
+
+
+@lru_cache(maxsize=65_536)
 def _is_beside(path: tuple[str, ...]) -> bool:
-    """Whether the place belongs to a menu, notice, advert, form or the like by its tags and names."""
+    """Whether the place belongs to a menu, notice, advert, form or the like by its tags and names.
+
+    The names of the page and of the article itself say what it is about, not what it is.
+    """
     in_main = False
     for key in path:
         name, _, names = key.partition(" ")
-        if name in BESIDE_ARTICLE or (name == "header" and not in_main) or (name not in ("html", "body") and BESIDE_NAMES.search(names)):
+        whole = name in ("html", "body") or (name in MAIN and not in_main)
+        if name in BESIDE_ARTICLE or (name == "header" and not in_main) or (not whole and BESIDE_NAMES.search(names)):
             return True
         in_main |= name in MAIN
     return False
 
 
+@lru_cache(maxsize=65_536)
 def _in_main(path: tuple[str, ...]) -> bool:
     return any(key.partition(" ")[0] in MAIN or re.search(r"\bmain\b", key.partition(" ")[2]) for key in path)
 
 
-def infer_wrapper(pages: list[str]) -> dict[str, bool]:
-    """For each place with text in the wrapper of ``pages``, whether its text is part of the article.
+def template_texts(items: list[Item]) -> list[tuple[str, str]]:
+    """Place and text digest of what SUPPORT or more different pages, and all pages, share where an article could stand.
 
-    If no page has an article element, text that is the same on all of at
-    least three different pages belongs to the template.
+    There are none if such texts far outnumber the slots: then the pages are
+    nearly copies of one article.
     """
-    pages = list(dict.fromkeys(pages))
-    wrapper = page_tree(pages[0])
-    for page in pages[1:]:
-        wrapper = _folded(aligned(wrapper, page_tree(page)))
-    places: dict[tuple[str, ...], bool] = {}
+    standing = [i for i in items if not _is_beside(tuple(json.loads(i.place)))]
+    shared = [(i.place, i.text) for i in standing if i.text and not i.optional and len(i.pages) >= SUPPORT]
+    return shared if len(shared) <= MOST_SHARED * sum(i.text is None for i in standing) else []
 
-    def visit(element: Element, path: tuple[str, ...]) -> None:
-        if element.text:
-            places[path] = places.get(path, False) or element.varies or element.optional
-        for child in element.children:
-            visit(child, (*path, child.key))
 
-    visit(wrapper, ())
-    marked = any(_in_main(path) and not _is_beside(path) for path in places)
-    return {json.dumps(path): not _is_beside(path) and (_in_main(path) if marked else slot or len(pages) < 3) for path, slot in places.items()}
+def main_text(page: str, template: frozenset[tuple[str, str]] = frozenset()) -> str:
+    """Text of the article's blocks, joined by empty lines, without the ``template`` texts of its host."""
+    blocks = [block for block in text_blocks(page) if not _is_beside(block.path)]
+    marked = any(_in_main(block.path) for block in blocks)
+    return "\n\n".join(block.text for block in blocks if (_in_main(block.path) or not marked)
+                       and not (template and (_place(block.path), _digest(block.text)) in template))
 
 
-@lru_cache(maxsize=256)
-def _places(wrapper: str) -> dict[tuple[str, ...], bool]:
-    return {tuple(json.loads(path)): keep for path, keep in json.loads(wrapper).items()}
+def _as_json(items: list[Item]) -> str:
+    return json.dumps([(i.place, i.text, i.optional, sorted(i.pages)) for i in items], ensure_ascii=False)
 
 
-def main_text(page: str, wrapper: str = "{}") -> str:
-    """Text of the blocks that the wrapper keeps, joined by empty lines.
+def _from_json(wrapper: str) -> list[Item]:
+    return [Item(place, text, optional, frozenset(pages)) for place, text, optional, pages in json.loads(wrapper)]
 
-    Places that the wrapper doesn't know, and all places of a page from which
-    it would keep nothing, are judged by their tags and names.
-    """
-    places = _places(wrapper)
-    blocks = list(text_blocks(page))
-    paths = {block.path for block in blocks}
-    marked = any(_in_main(path) and not _is_beside(path) for path in paths)
-    judged = {path: not _is_beside(path) and (_in_main(path) or not marked) for path in paths}
-    if any(places.get(path) for path in paths):
-        judged |= {path: places[path] for path in paths if path in places}
-    return "\n\n".join(block.text for block in blocks if judged[block.path])
+
+def _wrappers_of_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One wrapper per host and kind of page from all pages of a task."""
+    wrappers: dict[tuple[str, str], Wrapper] = {}
+    for batch in batches:
+        for host, page in zip(batch["host"], batch["html"], strict=True):
+            if blocks := list(text_blocks(page)):
+                wrappers.setdefault((host, page_kind(blocks)), Wrapper()).add(page_items(blocks))
+    for (host, kind), wrapper in wrappers.items():
+        yield pd.DataFrame({"host": [host], "kind": [kind], "wrapper": [_as_json(wrapper.items or [])]})
+
+
+def _joined(wrappers: Iterable[str]) -> list[Item]:
+    return reduce(aligned, map(_from_json, sorted(wrappers)))
+
+
+def _joined_wrapper(group: pd.DataFrame) -> pd.DataFrame:
+    return group.iloc[:1][["host", "kind"]].assign(wrapper=_as_json(_joined(group["wrapper"])))
+
+
+def _shared_texts(group: pd.DataFrame) -> pd.DataFrame:
+    texts = template_texts(_joined(group["wrapper"]))
+    return pd.DataFrame({"host": group["host"].iloc[0], "place": [place for place, _ in texts], "text": [text for _, text in texts]})
+
+
+@lru_cache(maxsize=1024)
+def _template(texts: str | None) -> frozenset[tuple[str, str]]:
+    return frozenset(map(tuple, json.loads(texts))) if texts else frozenset()
+
+
+def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        texts = [main_text(page, _template(template)) for page, template in zip(batch["html"], batch["template"], strict=True)]
+        yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts, "n_chars": list(map(len, texts))})
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -212,24 +276,17 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are
     ignored.  Null or empty html gives an empty text.  Pages without a host
-    share one wrapper.  A wrapper is inferred from SAMPLE_PAGES pages of its
-    host, chosen by a hash.
+    share one wrapper.  Copies of a page say nothing about the template.
     """
-    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), F.coalesce(
+    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"), F.coalesce(
         F.regexp_extract(F.lower("url"), r"^[a-z][a-z0-9+.-]*://([^/?#]*)", 1), F.lit("")).alias("host"))
-    order = Window.partitionBy("host").orderBy(F.xxhash64("page_id", "url"), "page_id")
-    sample = rows.where("html <> ''").withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= SAMPLE_PAGES)
-
-    def infer(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": [group["host"].iloc[0]], "wrapper": [json.dumps(infer_wrapper(group.sort_values("nth")["html"].tolist()))]})
-
-    # Stored, so that a host with many pages can be split in the join.
-    wrappers = stored(sample.select("host", "html", "nth").groupBy("host").applyInPandas(infer, "host string, wrapper string"))
-
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = list(map(main_text, batch["html"], batch["wrapper"]))
-            yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts, "n_chars": list(map(len, texts))})
-
-    joined = rows.join(wrappers, "host", "left").select(F.col("page_id").cast("long"), "url", "html", F.coalesce("wrapper", F.lit("{}")).alias("wrapper"))
-    return joined.mapInPandas(extract, "page_id long, url string, text string, n_chars long")
+    wrapper = "host string, kind string, wrapper string"
+    parts = rows.select("host", "html").mapInPandas(_wrappers_of_pages, wrapper)
+    salted = parts.withColumn("salt", F.pmod(F.xxhash64("wrapper"), F.lit(MERGE_SALTS)))
+    templates = salted.groupBy("host", "kind", "salt").applyInPandas(_joined_wrapper, wrapper).groupBy("host", "kind").applyInPandas(
+        _shared_texts, "host string, place string, text string").groupBy("host").agg(F.to_json(F.collect_set(F.array("place", "text"))).alias("template"))
+    # Few hosts have template text among their articles.  Spark sees the size of this table before it plans the join.
+    path = f"{work_folder(pages.sparkSession, 'page-templates')}/hosts"
+    templates.write.parquet(path)
+    return rows.join(pages.sparkSession.read.parquet(path), "host", "left").select("page_id", "url", "html", "template").mapInPandas(
+        _extract, "page_id long, url string, text string, n_chars long")

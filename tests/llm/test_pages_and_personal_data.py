@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import random
 import re
 from itertools import accumulate
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from freight_signals.llm.pii import KINDS, Node, boost, find_personal_data, redact_documents, span_labels
 from freight_signals.llm.spans import part_of, running, text_pieces, touching
-from freight_signals.llm.wrappers import extract_main_text, infer_wrapper, main_text
+from freight_signals.llm.wrappers import Wrapper, aligned, extract_main_text, main_text, page_items, template_texts, text_blocks
 
 # The checked formats as plain patterns, and what a match must fulfil.
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -78,11 +80,51 @@ def article(n: int, extra: str = "") -> str:
             f"<section class='comments'><p>Nice {n}</p></section></article><footer>&copy; all</footer>")
 
 
+def wrapper_of(pages: list[str]) -> Wrapper:
+    wrapper = Wrapper()
+    for page in pages:
+        wrapper.add(page_items(list(text_blocks(page))))
+    return wrapper
+
+
 def test_article_without_its_surroundings():
-    wrapper = infer_wrapper([article(1), article(2, "<ul><li>x<li>y</ul>"), article(3)])
     assert main_text(article(4)) == "Title 4\n\nA & B c d\n\nSecond 4."
-    assert {path for path, keep in wrapper.items() if keep} == {
-        '["html", "body", "article", "h1"]', '["html", "body", "article", "p"]', '["html", "body", "article", "ul", "li"]'}
+    pages = [article(1), article(2, "<ul><li>x 2<li>y 2</ul>"), article(3), article(4)]
+    wrapper = wrapper_of(pages)
+    # Title and list are slots, the list only on some pages; the first paragraph is the same everywhere.
+    inside = {json.loads(i.place)[-1]: (i.text is None, i.optional) for i in wrapper.items if "article" in i.place and "comments" not in i.place}
+    assert inside["h1"] == (True, False) and inside["li"][1]
+    assert [json.loads(place)[-1] for place, _ in template_texts(wrapper.items)] == ["p"]
+
+
+def test_wrappers_of_tasks_join_like_pages():
+    pages = [f"<body><div>Our paper</div><p>{'Story' * (n + 1)}<p>More {n}<p>Subscribe now" for n in range(12)]
+    whole = template_texts(wrapper_of(pages).items)
+    assert len(whole) == 2
+    for cut in range(1, 11):
+        assert template_texts(aligned(wrapper_of(pages[:cut]).items, wrapper_of(pages[cut:]).items)) == whole
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    ("<article><p>one</p><svg class=i /><p>two</p></article>", "one\n\ntwo"),
+    ("<article><svg a='>'><text>no</text></svg><p>two</p></article>", "two"),
+    ("<p title=it's>one</p><p>don't stop</p>", "one\n\ndon't stop"),
+    ("<p title = 'a > b' class=x>one</p>", "one"),
+    ("<article class='post category-social'><p>one</p><div class='social'>no</div></article>", "one"),
+])
+def test_markup_that_once_lost_text(page, text):
+    assert main_text(page) == text
+
+
+def test_lines_of_every_article_go_and_differing_ones_stay(spark):
+    page = "<article><h2>{0}</h2><p>Story {1} {2}</p><p>More {1}</p><p>Subscribe to our paper</p></article>"
+    rows = [(i, "http://a.example/", page.format("Standing head" if i else "Another head", i, "x" * i)) for i in range(13)]
+    # Copies of one page, and two pages, show no template.
+    rows += [(20 + i, "http://b.example/", page.format("Head", 1, "x")) for i in range(5)] + [(30 + i, "http://c.example/", page.format("Head", i, "x")) for i in range(2)]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5)).collect()}
+    for i in range(13):
+        assert found[i] == f"{'Standing head' if i else 'Another head'}\n\nStory {i} {'x' * i}\n\nMore {i}".replace(" \n", "\n")
+    assert found[20] == "Head\n\nStory 1 x\n\nMore 1\n\nSubscribe to our paper" and found[31].endswith("paper")
 
 
 def test_template_text_without_an_article_element(spark):
