@@ -252,12 +252,12 @@ def _joined(wrappers: Iterable[str]) -> list[Item]:
 
 
 def _joined_wrapper(group: pd.DataFrame) -> pd.DataFrame:
-    return group.iloc[:1][["host", "kind"]].assign(wrapper=_as_json(_joined(group["wrapper"])))
+    return pd.DataFrame({"host": [group["host"].iloc[0]], "kind": [group["kind"].iloc[0]], "wrapper": [_as_json(_joined(group["wrapper"]))]})
 
 
 def _shared_texts(group: pd.DataFrame) -> pd.DataFrame:
     texts = template_texts(_joined(group["wrapper"]))
-    return pd.DataFrame({"host": group["host"].iloc[0], "place": [place for place, _ in texts], "text": [text for _, text in texts]})
+    return pd.DataFrame([(group["host"].iloc[0], place, text) for place, text in texts], columns=["host", "place", "text"], dtype=object)
 
 
 @lru_cache(maxsize=1024)
