@@ -68,13 +68,15 @@ class PieceCoder:
         self.byte_ids = np.array([source.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], dtype="<i4")
         # Characters without a piece stand as numbers beyond the vocabulary until they are spelled in bytes.
         self.n_pieces = len(pieces)
-        self.of_char = np.arange(0x110000) + self.n_pieces
+        self.of_char = np.arange(0x110000, dtype=np.int32) + np.int32(self.n_pieces)
         for piece, i in known.items():
             if len(piece) == 1:
                 self.of_char[ord(piece)] = i
         merges = sorted((known[piece[:cut]] * self.n_pieces + known[piece[cut:]], i)
                         for piece, i in known.items() for cut in range(1, len(piece)) if piece[:cut] in known and piece[cut:] in known)
-        self.pairs, self.merged = (np.array(column, dtype=np.int64) for column in zip(*merges, strict=True))
+        # Numbers of pairs fit 32 bits for vocabularies of up to 46,000 pieces; half the width is searched faster.
+        width = np.int32 if self.n_pieces**2 < 2**31 else np.int64
+        self.pairs, self.merged = (np.array(column, dtype=width) for column in zip(*merges, strict=True))
         self.costs = -np.array([source.get_score(i) for i in self.merged.tolist()])
         self.dropout, self.seed = dropout, seed
         self._forget()
@@ -99,42 +101,50 @@ class PieceCoder:
 
     def _candidates(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Cost of each merge, infinite where there is none, and the piece it gives."""
-        pair = np.where((left >= 0) & (right >= 0) & (left < self.n_pieces) & (right < self.n_pieces), left * self.n_pieces + right, -1)
+        # Seen as unsigned, places without a piece are beyond the vocabulary too.
+        known = np.maximum(left.view(f"u{left.itemsize}"), right.view(f"u{right.itemsize}")) < self.n_pieces
+        pair = np.where(known, left.astype(self.pairs.dtype) * self.n_pieces + right, -1).astype(self.pairs.dtype)
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where(self.pairs[at] == pair, self.costs[at], np.inf), self.merged[at]
 
     def _in_step(self, pieces: np.ndarray, skips: np.ndarray) -> np.ndarray:
-        """Merge the pieces of many words (words x places, -1 behind the end) in place, one turn each at a time.
+        """Merge the pieces of many words (words x places, -1 for none) in place, one turn each at a time.
 
-        ``skips`` has the turns that each word skips.  Returns the number of turns.
+        A merged pair leaves its piece at the left place and -1 at the right
+        one.  ``skips`` has the turns that each word skips.  Returns the number
+        of turns.
         """
-        costs, merged = self._candidates(pieces[:, :-1], pieces[:, 1:])
-        costs = np.pad(costs, ((0, 0), (0, 1)), constant_values=np.inf)
-        merged = np.pad(merged, ((0, 0), (0, 1)))
-        places = np.arange(pieces.shape[1])
-        rows = np.arange(len(pieces))
-        turns = np.zeros(len(pieces), np.int64)
+        n, width = pieces.shape
+        table = np.full((n, width), np.inf)
+        merged = np.zeros((n, width), pieces.dtype)
+        table[:, :-1], merged[:, :-1] = self._candidates(pieces[:, :-1], pieces[:, 1:])
+        # Flat places: those of one word follow each other, and each knows the next and the last one that holds a piece.
+        ids, costs, merged = pieces.reshape(-1), table.reshape(-1), merged.reshape(-1)
+        after, before = np.arange(1, n * width + 1), np.arange(-1, n * width - 1)
+        turns, rows = np.zeros(n, np.int64), np.arange(n)
         while True:
-            best = costs[rows].argmin(axis=1)
-            going = costs[rows, best] < np.inf
-            left, best = rows[going], best[going]
-            if not len(left):
+            best = table[rows].argmin(axis=1) + rows * width
+            going = costs[best] < np.inf
+            rows, best = rows[going], best[going]
+            if not len(rows):
                 return turns
-            skipped = (skips[left] == turns[left, None]).any(axis=1)
-            turns[left] += 1
-            costs[left[skipped], best[skipped]] = np.inf
-            rows, best = left[~skipped], best[~skipped]
-            pieces[rows, best] = merged[rows, best]
-            # Close the gap that the right piece leaves.
-            after = np.minimum(places + (places > best[:, None]), len(places) - 1)
-            for table, filler in ((pieces, -1), (costs, np.inf), (merged, 0)):
-                table[rows] = np.take_along_axis(table[rows], after, 1)
-                table[rows, -1] = filler
-            for place in (best - 1, best):
-                inside = (place >= 0) & (place < len(places) - 1)
-                r, p = rows[inside], place[inside]
-                costs[r, p], merged[r, p] = self._candidates(pieces[r, p], pieces[r, p + 1])
-            rows = left
+            skipped = (skips[rows] == turns[rows, None]).any(axis=1)
+            turns[rows] += 1
+            costs[best[skipped]] = np.inf
+            left = best[~skipped]
+            right = after[left]
+            ids[left] = merged[left]
+            ids[right], costs[right] = -1, np.inf
+            following, last = after[right], before[left]
+            after[left] = following
+            inner = following < len(ids)
+            before[following[inner]] = left[inner]
+            # The new piece's pairs with its neighbours in the same word.
+            firsts, seconds = np.concatenate([last, left]), np.concatenate([left, following])
+            within = (firsts >= 0) & (seconds < len(ids)) & (firsts // width == seconds // width)
+            costs[left] = np.inf
+            firsts, seconds = firsts[within], seconds[within]
+            costs[firsts], merged[firsts] = self._candidates(ids[firsts], ids[seconds])
 
     def _by_queue(self, pieces: np.ndarray, skips: set[int]) -> list[int]:
         """Merge the pieces of one word, taking the best candidate from a priority queue."""
@@ -165,10 +175,10 @@ class PieceCoder:
 
     def _spelled(self, pieces: list[int]) -> bytes:
         """Piece numbers as 4-byte integers, characters without a piece spelled in bytes."""
-        spelled = [np.array([piece]) if piece < self.n_pieces else
-                   self.byte_ids[list(chr(piece - self.n_pieces).replace(LITERAL_SIGN, SPACE).encode("utf-8", "replace"))]
-                   for piece in pieces]
-        return np.concatenate(spelled).astype("<i4").tobytes()
+        return b"".join(
+            piece.to_bytes(4, "little") if piece < self.n_pieces else
+            self.byte_ids[list(chr(piece - self.n_pieces).replace(LITERAL_SIGN, SPACE).encode("utf-8", "replace"))].tobytes()
+            for piece in pieces)
 
     def _characters(self, text: str) -> np.ndarray:
         return self.of_char[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")]
@@ -183,7 +193,7 @@ class PieceCoder:
             group = np.flatnonzero((lengths > shorter) & (lengths <= width))
             if not len(group):
                 continue
-            table = np.full((len(group), width), -1)
+            table = np.full((len(group), width), -1, np.int32)
             inside = np.arange(width) < lengths[group, None]
             table[inside] = characters[(starts[group, None] + np.arange(width))[inside]]
             turns[group] = self._in_step(table, skipped[group])
