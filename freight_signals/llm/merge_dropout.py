@@ -79,6 +79,7 @@ class PieceCoder:
         self.pairs, self.merged = (np.array(column, dtype=width) for column in zip(*merges, strict=True))
         self.costs = -np.array([source.get_score(i) for i in self.merged.tolist()])
         self.dropout, self.seed = dropout, seed
+        self.spelling = lru_cache(maxsize=65_536)(self._spelling)
         self._forget()
 
     def _forget(self) -> None:
@@ -175,10 +176,12 @@ class PieceCoder:
 
     def _spelled(self, pieces: list[int]) -> bytes:
         """Piece numbers as 4-byte integers, characters without a piece spelled in bytes."""
-        return b"".join(
-            piece.to_bytes(4, "little") if piece < self.n_pieces else
-            self.byte_ids[list(chr(piece - self.n_pieces).replace(LITERAL_SIGN, SPACE).encode("utf-8", "replace"))].tobytes()
-            for piece in pieces)
+        return b"".join(map(self.spelling, pieces))
+
+    def _spelling(self, piece: int) -> bytes:
+        if piece < self.n_pieces:
+            return piece.to_bytes(4, "little")
+        return self.byte_ids[list(chr(piece - self.n_pieces).replace(LITERAL_SIGN, SPACE).encode("utf-8", "replace"))].tobytes()
 
     def _characters(self, text: str) -> np.ndarray:
         return self.of_char[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")]
