@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -42,6 +42,14 @@ def numbered(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumn(name, F.monotonically_increasing_id())
 
 
+def beside_column(rows: DataFrame, name: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``step(rows)`` for a step that uses the column ``name`` itself; a column of the input with this name is kept under another meanwhile."""
+    spare = name
+    while spare.lower() in map(str.lower, rows.columns):
+        spare += "_"
+    return step(rows) if spare == name else step(rows.withColumnRenamed(name, spare)).withColumnRenamed(spare, name)
+
+
 def stored_numbered(rows: DataFrame, name: str) -> DataFrame:
     """Number the rows, write them once as Parquet to the shared checkpoint folder and read them from there."""
     path = f"{work_folder(rows.sparkSession, 'numbered')}/rows"

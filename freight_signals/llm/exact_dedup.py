@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freight_signals.llm.common import numbered, stored, stored_numbered, text_or_empty
+from freight_signals.llm.common import beside_column, numbered, stored, stored_numbered, text_or_empty
 
 # Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = (" ", "\t", "\n", "\x0b", "\x0c", "\r")
@@ -96,9 +96,12 @@ def _grouped(documents: DataFrame, counters: int) -> DataFrame:
 
 def drop_exact_duplicates(documents: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """The documents that stay, with all their columns."""
-    rows = stored_numbered(documents, "_row_no")
-    dropped = _grouped(rows, counters).where("NOT kept").select(F.col("row_no").alias("_row_no"))
-    return rows.join(dropped, "_row_no", "left_anti").drop("_row_no")
+    def drop(given: DataFrame) -> DataFrame:
+        rows = stored_numbered(given, "_row_no")
+        dropped = _grouped(rows, counters).where("NOT kept").select(F.col("row_no").alias("_row_no"))
+        return rows.join(dropped, "_row_no", "left_anti").drop("_row_no")
+
+    return beside_column(documents, "_row_no", drop)
 
 
 # DuckDB: what exact_duplicates returns for tables with unique document ids.

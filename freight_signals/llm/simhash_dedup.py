@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freight_signals.llm.common import numbered, stored, stored_numbered, text_or_empty
+from freight_signals.llm.common import beside_column, numbered, stored, stored_numbered, text_or_empty
 from freight_signals.llm.components import components, local_roots
 
 HASH_SEED = 42
@@ -184,6 +184,9 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORD
 
     Rows without a doc_id all stay.
     """
-    rows = stored_numbered(documents, "_row_no")
-    dropped = _grouped(rows, shingle_words, max_distance).where("doc_id <> component_id").select(F.col("row_no").alias("_row_no"))
-    return rows.join(dropped, "_row_no", "left_anti").drop("_row_no")
+    def drop(given: DataFrame) -> DataFrame:
+        rows = stored_numbered(given, "_row_no")
+        dropped = _grouped(rows, shingle_words, max_distance).where("doc_id <> component_id").select(F.col("row_no").alias("_row_no"))
+        return rows.join(dropped, "_row_no", "left_anti").drop("_row_no")
+
+    return beside_column(documents, "_row_no", drop)

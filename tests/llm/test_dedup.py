@@ -150,3 +150,11 @@ def test_components_of_chains_hubs_and_repeats(spark):
     links = spark.createDataFrame([*chain, *hub, (7, 7), (9, 8), (9, 8)], "node long, other long")
     found = {r.node: r.component_id for r in components(links).collect()}
     assert found == {i: 100 for i in range(101, 161)} | {i: 500 for i in range(501, 900)} | {9: 8}
+
+
+def test_columns_of_any_name_are_kept(spark):
+    documents = spark.createDataFrame([(1, "same text", 7, 8), (2, "same text", 7, 8), (3, "other", 9, None)], "doc_id long, text string, _row_no int, _row_no_ int")
+    for drop in (drop_exact_duplicates, drop_near_duplicates):
+        kept = drop(documents)
+        assert kept.columns == documents.columns
+        assert sorted(tuple(r) for r in kept.collect()) == [(1, "same text", 7, 8), (3, "other", 9, None)]
