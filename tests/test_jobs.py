@@ -158,7 +158,7 @@ def test_backfill_reversed_range_loads_nothing(spark, scratch):
                                   D(2025, 11, 1), now=NOW)
     assert result is None
     assert not lake.path_exists(spark, f"{scratch}/lake/port_ops")
-    assert "mart_port_strain_daily" in {r.model for r in built.collect()}
+    assert "mart_port_strain_daily" in {r.model_name for r in built.collect()}
 
 
 def test_backfill_equals_one_load_of_the_range(spark, scratch):
@@ -166,7 +166,7 @@ def test_backfill_equals_one_load_of_the_range(spark, scratch):
                                   f"{scratch}/lake", f"{scratch}/warehouse", "port_ops", D(2025, 11, 1),
                                   D(2025, 11, 2), now=NOW)
     assert result.rows_loaded == 3
-    counts = {r.model: r.rows for r in built.collect()}
+    counts = {r.model_name: r.row_count for r in built.collect()}
     assert counts["fct_port_ops_daily"] == 3  # (day 1, A), (day 1, B), (day 2, A)
 
 

@@ -76,9 +76,9 @@ def test_daily_and_monthly_refresh_load_their_unit_only(spark, scratch):
                            weather(3, D(2025, 11, 2), "WS:1", 1.0),
                            response(4, "comtrade", D(2025, 10, 1), "reporter=842&flow=M", {"data": TRADE[:1]})])
     lines = spark.createDataFrame([], schemas.EXPORT_LINES)
-    built = {r.model: r.rows for r in jobs.daily_refresh(spark, rows, lines, f"{scratch}/lake", f"{scratch}/wh", D(2025, 11, 2), NOW).collect()}
+    built = {r.model_name: r.row_count for r in jobs.daily_refresh(spark, rows, lines, f"{scratch}/lake", f"{scratch}/wh", D(2025, 11, 2), NOW).collect()}
     assert (built["fct_port_ops_daily"], built["fct_weather_daily"], built["fct_trade_monthly"]) == (2, 1, 0)
-    built = {r.model: r.rows for r in jobs.monthly_refresh(spark, rows, f"{scratch}/lake", f"{scratch}/wh", D(2025, 10, 1), NOW).collect()}
+    built = {r.model_name: r.row_count for r in jobs.monthly_refresh(spark, rows, f"{scratch}/lake", f"{scratch}/wh", D(2025, 10, 1), NOW).collect()}
     assert (built["fct_port_ops_daily"], built["fct_trade_monthly"], built["mart_load_health"]) == (2, 1, 4)
 
 
