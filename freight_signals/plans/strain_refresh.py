@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,8 +57,10 @@ def _day_files(spark: SparkSession, lake_root: str, table: str) -> dict[dt.date,
     return {day: hashlib.sha256("/".join(sorted(found)).encode()).hexdigest() for day, found in names.items()}
 
 
-def _rows_of_days(spark: SparkSession, lake_root: str, table: str, days: Iterable[dt.date]) -> DataFrame:
-    """The rows of some days of a lake table; no other day's folder is opened."""
+def _rows_of_days(spark: SparkSession, lake_root: str, table: str, days: Collection[dt.date], held: Collection[dt.date]) -> DataFrame:
+    """The rows of some of the days that a lake table holds; no other day's folder is opened."""
+    if len(days) == len(held):
+        return read_table(spark, lake_root, table)
     schema = ALL_TABLES[table]
     paths = [f"{lake_root.rstrip('/')}/{table}/dt={day.isoformat()}" for day in sorted(days)]
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
@@ -129,8 +131,8 @@ def refresh_strain_mart(spark: SparkSession, lake_root: str, mart_root: str, cfg
     inputs = {table: [day for day in files[table] if _reached(day, length, cfg.window_mode) & keys] for table, length in windows.items()}
 
     none = {name: spark.createDataFrame([], ALL_TABLES[name]) for name in ("trade_records", "load_manifests")}
-    wh = Warehouse(spark, _rows_of_days(spark, lake_root, "port_ops", days), **none, cfg=cfg,
-                   **{table: _rows_of_days(spark, lake_root, table, found) for table, found in inputs.items()}).with_stored_groups(["port_day_groups"])
+    wh = Warehouse(spark, _rows_of_days(spark, lake_root, "port_ops", days, files["port_ops"]), **none, cfg=cfg,
+                   **{table: _rows_of_days(spark, lake_root, table, found, files[table]) for table, found in inputs.items()}).with_stored_groups(["port_day_groups"])
     ports = mart.part("ports")
     names = wh.port_day_groups.where("port_name IS NOT NULL").select("port_name").distinct()
     taken = ports.agg(F.coalesce(F.max("port_key"), F.lit(0))).first()[0]
