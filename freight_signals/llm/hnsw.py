@@ -7,6 +7,10 @@ their results are merged, so no task holds more than one graph and one block.
 
 Each vector gets one more component that makes all of them equally long; with
 a zero there, a query ranks them by the original inner product.
+
+How widely a graph must be searched depends on its vectors, so each graph is
+asked for the neighbours of a sample of its own vectors and keeps the width
+that finds enough of those that brute force finds.
 """
 
 from __future__ import annotations
@@ -24,8 +28,10 @@ from freight_signals.llm.common import stored
 NEIGHBOURS = 16
 BUILD_WIDTH = 64
 SEARCH_WIDTH = 160
+RECALL = 0.95
+RECALL_SAMPLE = 128
 SHARD_VECTORS = 16_384
-QUERY_BLOCK = 2_048
+QUERY_BLOCK = 16_384
 STEP_QUERIES = 256
 
 
@@ -158,6 +164,23 @@ def build_graph(vectors: np.ndarray, seed: int = 5) -> tuple[Graph, np.ndarray]:
     return graph, rows
 
 
+def fit_width(graph: Graph, nearest: int) -> int:
+    """Search width that finds the share ``RECALL`` of the true ``nearest`` nodes of sampled vectors.
+
+    Doubled until it does; once it covers the whole graph, the search is exhaustive.
+    """
+    asked = graph.vectors[np.linspace(0, len(graph.vectors) - 1, RECALL_SAMPLE).astype(int)].copy()
+    asked[:, -1] = 0
+    width = max(SEARCH_WIDTH, 2 * nearest)
+    if width < len(graph.vectors):
+        # Equally near nodes count as found, whichever of them the search returns.
+        last = np.partition(asked @ graph.vectors.T, -nearest, axis=1)[:, -nearest, None]
+        slack = 1e-5 * np.abs(last)
+        while width < len(graph.vectors) and (graph.search(asked, width)[1][:, :nearest] >= last - slack).mean() < RECALL:
+            width *= 2
+    return width
+
+
 def _usable(vector: Column) -> Column:
     """Not null or zero, and all components are finite."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -180,7 +203,8 @@ def build_index(vectors: DataFrame, nearest: int) -> DataFrame:
         graph, rows = build_graph(distinct)
         owners = pd.DataFrame({"node": np.argsort(rows)[node.ravel()], "vec_id": group["vec_id"]}).drop_duplicates().sort_values(["node", "vec_id"])
         packed = io.BytesIO()
-        np.savez(packed, *graph.layers, values=distinct[rows], vectors=graph.vectors, ids=owners["vec_id"], nodes=owners["node"])
+        np.savez(packed, *graph.layers, values=distinct[rows], vectors=graph.vectors, ids=owners["vec_id"], nodes=owners["node"],
+                 width=fit_width(graph, nearest + 1))
         return pd.DataFrame({"dims": [group["dims"].iloc[0]], "shard": [group["shard"].iloc[0]], "graph": [packed.getvalue()]})
 
     return ranked.where(F.col("nth") <= nearest + 1).groupBy("dims", "shard").applyInPandas(
@@ -191,8 +215,7 @@ def search_graph(packed: bytes, query_ids: np.ndarray, queries: np.ndarray, near
     """The nearest vectors of one shard for a block of queries, scored in double precision."""
     with np.load(io.BytesIO(packed)) as file:
         graph = Graph(file["vectors"], [file[f"arr_{i}"] for i in range(sum(name.startswith("arr_") for name in file.files))])
-        values, ids, nodes = file["values"], file["ids"], file["nodes"]
-    width = max(SEARCH_WIDTH, 2 * nearest)
+        values, ids, nodes, width = file["values"], file["ids"], file["nodes"], int(file["width"])
     first = np.searchsorted(nodes, np.arange(len(values) + 1))
     results = []
     for at in range(0, len(queries), STEP_QUERIES):
@@ -201,8 +224,8 @@ def search_graph(packed: bytes, query_ids: np.ndarray, queries: np.ndarray, near
             found = np.broadcast_to(np.arange(len(values)), (len(asked), len(values)))
         else:
             found, _ = graph.search(np.hstack([asked, np.zeros((len(asked), 1))]).astype(np.float32), width)
-        scores = np.where(found >= 0, (values[found] * asked[:, None, :]).sum(axis=2), -np.inf)
-        for query_id, near, score in zip(query_ids[at:at + STEP_QUERIES], found, scores, strict=True):
+        for query_id, query, near in zip(query_ids[at:at + STEP_QUERIES], asked, found, strict=True):
+            score = np.where(near >= 0, (values[near] * query).sum(axis=1), -np.inf)
             top = np.argsort(-score, kind="stable")
             # Ties at the end may go to smaller ids.
             top = top[(score[top] > -np.inf) & (score[top] >= score[top[min(nearest, len(top) - 1)]])]

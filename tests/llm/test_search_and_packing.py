@@ -49,6 +49,18 @@ def test_recall_over_several_shards(spark, monkeypatch):
     assert hits / best.size >= 0.9
 
 
+def test_width_is_fitted_to_vectors_without_structure(spark):
+    # A full shard of Gaussian vectors, which the least width searches too narrowly.
+    values = np.random.default_rng(12).standard_normal((hnsw.SHARD_VECTORS, 64)).astype(np.float32)
+    table = spark.createDataFrame([(i, v, "x") for i, v in enumerate(values.tolist())], SCHEMA)
+    found = nearest_neighbours(table, F.col("vec_id") % 100 == 0, nearest=20).collect()
+    products = values[::100].astype(float) @ values.T.astype(float)
+    products[np.arange(len(products)), np.arange(0, len(values), 100)] = -np.inf
+    best = np.argsort(-products, axis=1)[:, :20]
+    assert len(found) == best.size
+    assert sum(r.vec_id in best[r.query_id // 100] for r in found) / best.size >= 0.9
+
+
 def test_packed_sequences_hold_every_piece_once():
     random = np.random.default_rng(10)
     lengths = np.minimum(random.lognormal(6, 1.2, 3000).astype(int), PERMITTED_LENGTHS[-1])
