@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freight_signals.config import StrainConfig
-from freight_signals.operators import normalize, quality
-from freight_signals.plans import port_names, port_series, reconcile, reports, studies
+from freight_signals.operators import marts, normalize, quality
+from freight_signals.plans import port_diversion, port_names, port_series, reconcile, reports, studies
 from freight_signals.plans.warehouse import Warehouse
 from freight_signals.session import checkpoint_root, work_folder
 from freight_signals.sources import export, lake, landed
@@ -328,6 +328,17 @@ def resolve_port_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return port_names.resolve_port_names(*(lake.read_table(spark, tables_dir, name) for name in ("port_ops", "port_list")))
 
 
+def port_diversion_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest less strained ports for every port day with critical strain."""
+    wh = _warehouse(spark, tables_dir).with_stored_groups(["port_day_groups", "event_day_groups"])
+    # Names serve as keys here, so ports need no numbering.
+    named = wh.port_day_groups.where("port_name IS NOT NULL").withColumnRenamed("port_name", "port_key")
+    strain = marts.mart_port_strain_daily(named, wh.daily_disruption, wh.daily_weather, wh.cfg)
+    return port_diversion.port_diversion_options(
+        strain.select("date_key", F.col("port_key").alias("port_name"), "strain_index"), resolve_port_names(spark, tables_dir),
+        lake.read_table(spark, tables_dir, "port_list"))
+
+
 # quality
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import io
 import itertools
+import math
 import random
 import zipfile
 
@@ -13,6 +14,7 @@ import pytest
 
 from freight_signals import schemas
 from freight_signals.plans import port_series, studies
+from freight_signals.plans.port_diversion import port_diversion_options
 from freight_signals.plans.port_names import fold_name, resolve_port_names
 from freight_signals.sources import export
 from tests.tables import frame, port_row, warehouse
@@ -56,6 +58,42 @@ def test_port_names_against_all_pairs(spark):
         assert row.port_code == (f"C{nearest[0]}" if len(nearest) == 1 else None)
 
 
+def test_diversions_against_all_pairs(spark):
+    rng = random.Random(4)
+    places = [(rng.uniform(-90, 90), rng.uniform(-180, 180)) for _ in range(60)] + [(rng.uniform(50, 55), rng.uniform(0, 9)) for _ in range(25)]
+    # Both sides of the date line, both sides of a pole, two ports in one place, and places that are none.
+    places += [(10.0, 179.5), (10.0, -179.5), (10.2, 180.0), (89.0, 10.0), (88.5, -170.0), (-90.0, 0.0), (-89.0, 77.0), (10.0, 179.5),
+               (91.0, 0.0), (None, 3.0), (52.0, float("nan"))]
+    listed = [(i, f"C{i:03}", f"Port {i}", None, "USA", *place, None) for i, place in enumerate(places)]
+    names = [(f"{name}{other}", code) for _, code, name, *_ in listed for other in ("", " Old")] + [("Nowhere", None)]
+    strain = [(day, name, rng.choice([3.0, 6.0, rng.uniform(4, 9)])) for day in (20250101, 20250102) for name, _ in names if rng.random() < 0.9]
+    strain += [(20250101, "Port 1", float("nan")), (20250101, "Port 2", float("inf")), (20250101, "Port 3", None), (20250101, None, 9.0)]
+
+    def distance(a, b) -> float:
+        (x, y), (u, v) = (map(math.radians, place) for place in (a, b))
+        return 6371 * 2 * math.asin(min(1, math.sqrt(math.sin((u - x) / 2) ** 2 + math.cos(x) * math.cos(u) * math.sin((v - y) / 2) ** 2)))
+
+    valid = {f"C{i:03}": place for i, place in enumerate(places[:-3])}
+    table, port_list = spark.createDataFrame(strain, "date_key int, port_name string, strain_index double"), frame(spark, "port_list", listed)
+    for max_km in (500.0, 3000.0, 30_000.0):
+        expected = {}
+        for day in (20250101, 20250102):
+            indexes = {}
+            for on, name, index in strain:
+                code = dict(names).get(name)
+                if on == day and code in valid and index is not None and math.isfinite(index):
+                    indexes.setdefault(code, []).append(index)
+            mean = {code: sum(values) / len(values) for code, values in indexes.items()}
+            for port in mean:
+                near = sorted((distance(valid[port], valid[other]), other) for other in mean if other != port and mean[other] < mean[port] and mean[port] >= 6)
+                expected |= {(day, port, n): (other, km) for n, (km, other) in enumerate([x for x in near if x[0] <= max_km][:3], start=1)}
+        rows = port_diversion_options(table, spark.createDataFrame(names, "port_name string, port_code string"), port_list, max_km).collect()
+        found = {(r.date_key, r.port_code, r.option_rank): (r.option_port_code, r.distance_km) for r in rows}
+        assert len(rows) == len(found) and found.keys() == expected.keys() and len(found) > 10
+        for key, (code, km) in found.items():
+            assert code == expected[key][0] and km == pytest.approx(expected[key][1], abs=1e-6)
+
+
 def cut_cost(x: np.ndarray, begins: tuple[int, ...]) -> float:
     penalty = 1.5 * np.mean(np.diff(x) ** 2) * np.log(len(x))
     return sum(((part - part.mean()) ** 2).sum() + penalty for part in np.split(x, begins[1:]))
