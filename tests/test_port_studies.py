@@ -94,6 +94,25 @@ def test_diversions_against_all_pairs(spark):
             assert code == expected[key][0] and km == pytest.approx(expected[key][1], abs=1e-6)
 
 
+def rows_made(plan) -> list[int]:
+    """The number of rows that each step of a finished plan made."""
+    inner = "executedPlan" if plan.nodeName() == "AdaptiveSparkPlan" else "plan" if plan.nodeName().endswith("QueryStage") else None
+    steps = [getattr(plan, inner)()] if inner else [plan.children().apply(i) for i in range(plan.children().size())]
+    made = plan.metrics().get("numOutputRows")
+    return ([made.get().value()] if made.isDefined() else []) + [n for step in steps for n in rows_made(step)]
+
+
+def test_diversions_keep_pairs_of_ports_off_the_days(spark):
+    ports, days = range(60), [20241201 + n for n in range(25)] + [20250101 + n for n in range(25)]
+    listed = frame(spark, "port_list", [(i, f"C{i:02}", f"Port {i}", None, "USA", 50 + i / 100, 1.0, None) for i in ports])
+    strain = spark.createDataFrame([(day, f"Port {i}", 7.0 + (i * 7 + day) % 60) for day in days for i in ports], "date_key int, port_name string, strain_index double")
+    options = port_diversion_options(strain, spark.createDataFrame([(f"Port {i}", f"C{i:02}") for i in ports], "port_name string, port_code string"), listed)
+    # On each day one port has no less strained one, one has a single one and one has two.
+    assert len(options.collect()) == len(days) * (3 * len(ports) - 6)
+    made = rows_made(options._jdf.queryExecution().executedPlan())
+    assert len(made) > 5 and max(made) <= 3 * len(days) * len(ports)
+
+
 def cut_cost(x: np.ndarray, begins: tuple[int, ...]) -> float:
     penalty = 1.5 * np.mean(np.diff(x) ** 2) * np.log(len(x))
     return sum(((part - part.mean()) ** 2).sum() + penalty for part in np.split(x, begins[1:]))
